@@ -7,4 +7,12 @@ partitions by device (and by salt, for very large devices); alerts, history and
 models are kept in partitioned Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers receive the package's grouped functions by value, so the
+# package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

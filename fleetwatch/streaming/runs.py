@@ -45,10 +45,18 @@ ALERT_SCHEMA = T.StructType(
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A file stream over one landed table (its schema taken from the files)."""
+    """A file stream over one landed table (its schema taken from the files).
+
+    A table landed as a folder is streamed file by file; a table that is a
+    single file is streamed from its folder with a file-name filter.
+    """
     path = table_path(data_dir, name)
-    schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(path)
+    static = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(static.schema)
+    files = static.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
+        return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _ingest(spark: SparkSession, data_dir: str, root: str, steps=()) -> SensorIngest:
