@@ -45,11 +45,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fleetwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint (survives executor loss).
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` once to a Parquet table in the shared checkpoint folder.
 
-    Used where an expensive Python stage (forest fitting or scoring) feeds
-    more than one downstream branch, so it runs exactly once.
+    Used where an expensive stage (decoding and deduplication, forest
+    fitting or scoring) feeds more than one downstream job, so it runs once;
+    the table survives the loss of any executor.  (An RDD checkpoint of an
+    uncached plan would compute it twice.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -52,6 +52,9 @@ class ForestParams:
     contamination: float = 0.1
     #: Rows per scoring task; larger devices are split into several salts.
     rows_per_group: int = 1_000_000
+    #: Devices with at most this many rows fit and score their own rows in one
+    #: grouped task, so their forest never leaves it.
+    fused_max_rows: int = 200_000
     extra: dict = field(default_factory=dict, compare=False)
 
     @property
@@ -280,6 +283,91 @@ def score_rows(
     return scored.withColumn("score", score_expr(F.col("path_total"), F.col("c_norm"), F.col("n_trees")))
 
 
+def _rank_ends(n: int, contamination: float) -> tuple[int, int]:
+    """Ascending ranks of the path totals at the (1 - contamination) score quantile's two ends."""
+    k = int((Decimal(n - 1) * Decimal(repr(1.0 - contamination))).to_integral_value(rounding="ROUND_FLOOR"))
+    lo = n - 1 - k
+    return lo, (lo - 1 if k < n - 1 else lo)
+
+
+def _fused_function(key: str, id_cols: list[str], params: ForestParams, cols: list[str]):
+    features = list(params.features)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wanted = min(len(pdf), params.sample_cap)
+        sample = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
+        psi, depth, feature, split, path = grow_forest(
+            sample[features].to_numpy(dtype=np.float64), params.n_trees, params.max_samples, params.seed
+        )
+        out = pdf[cols].copy()
+        totals = path_totals(
+            pdf[features].to_numpy(dtype=np.float64), feature, split, path, params.n_trees, depth
+        )
+        out["path_total"] = totals
+        out["c_norm"] = float(average_path_length(np.array([psi]))[0])
+        out["n_trees"] = np.int32(params.n_trees)
+        # The whole device is here, so its exact quantile ends come for free.
+        lo, hi = _rank_ends(len(totals), params.contamination)
+        ordered = np.sort(totals)
+        out["_n"] = np.int64(len(totals))
+        out["_lo"] = np.int64(ordered[lo])
+        out["_hi"] = np.int64(ordered[hi])
+        return out
+
+    return run
+
+
+def score_own_rows(
+    rows: DataFrame,
+    key: str,
+    id_cols: list[str],
+    params: ForestParams,
+    counts: DataFrame,
+    n_keys: int,
+) -> DataFrame:
+    """Score every row under the forest fitted on its own device's rows.
+
+    Devices up to ``fused_max_rows`` rows are fitted and scored in one
+    grouped task (one shuffle of the rows, no model traffic); larger devices
+    get a forest from their bounded hash sample and are scored in salted
+    groups.  Both routes grow the same forest from the same sample, so the
+    scores do not depend on the route.
+    """
+    cols = rows.columns
+    safe_cols, restored = _arrow_safe(rows, cols)
+    sized = join_per_key(rows, counts.select(key, "n"), key, n_keys)
+    small = sized.where(F.col("n") <= params.fused_max_rows).drop("n")
+    large = sized.where(F.col("n") > params.fused_max_rows).drop("n")
+    # Hash the same (time-converted) id values as the sampled route does.
+    tagged = small.select(*safe_cols).withColumn("_h", unit_hash(f"{params.seed}:sample", *id_cols))
+    out_schema = T.StructType(
+        [T.StructField(c, T.LongType() if c in restored else _spark_type(rows, c)) for c in cols]
+        + [
+            T.StructField("path_total", T.LongType()),
+            T.StructField("c_norm", T.DoubleType()),
+            T.StructField("n_trees", T.IntegerType()),
+            T.StructField("_n", T.LongType()),
+            T.StructField("_lo", T.LongType()),
+            T.StructField("_hi", T.LongType()),
+        ]
+    )
+    fused = tagged.groupBy(key).applyInPandas(_fused_function(key, id_cols, params, cols), out_schema)
+    fused = _restore(fused, restored)
+    fused = fused.withColumn("score", score_expr(F.col("path_total"), F.col("c_norm"), F.col("n_trees")))
+    fused = fused.withColumn(
+        "threshold", threshold_expr(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("c_norm"), F.col("n_trees"), params.contamination)
+    ).drop("_n", "_lo", "_hi")
+    large_counts = counts.where(F.col("n") > params.fused_max_rows)
+    if large_counts.isEmpty():
+        return fused
+    # Large devices: bounded-sample forest, salted scoring, histogram quantile.
+    models = fit_forests(large, key, id_cols, params, large_counts)
+    scored = materialize(score_rows(large, models, key, id_cols, params, large_counts))
+    n_large = large_counts.count()
+    thresholds = device_thresholds(scored, key, params.contamination, n_large)
+    return fused.unionByName(join_per_key(scored, thresholds.select(key, "threshold"), key, n_large))
+
+
 def values_at_ranks(
     values: DataFrame, key: str, value: str, targets: DataFrame, n_keys: int, shift: int = 16
 ) -> DataFrame:
@@ -335,6 +423,21 @@ def quantile_positions(n: Column, contamination: float) -> tuple[Column, Column]
     return k, frac
 
 
+def threshold_expr(n: Column, lo_total: Column, hi_total: Column, c_norm: Column, n_trees: Column, contamination: float) -> Column:
+    """Interpolated (1 - contamination) score quantile from the path totals at its two ends.
+
+    ``lo_total`` is the path total of the k-th smallest score and
+    ``hi_total`` that of the next one.  Interpolation may round onto the
+    upper score; the lower one then gives the same labels on the training
+    rows, so it is used instead.
+    """
+    _, frac = quantile_positions(n, contamination)
+    lo = score_expr(lo_total, c_norm, n_trees)
+    hi = score_expr(hi_total, c_norm, n_trees)
+    interpolated = lo + frac * (hi - lo)
+    return F.when((frac == 0) | (interpolated >= hi), lo).otherwise(interpolated)
+
+
 def device_thresholds(
     scored: DataFrame, key: str, contamination: float, n_keys: int
 ) -> DataFrame:
@@ -367,19 +470,20 @@ def device_thresholds(
         )
     )
     both = per_key.join(ends, key)
-    lo = score_expr(F.col("_lo"), F.col("c_norm"), F.col("n_trees"))
-    hi = score_expr(F.coalesce(F.col("_hi"), F.col("_lo")), F.col("c_norm"), F.col("n_trees"))
-    interpolated = lo + F.col("frac") * (hi - lo)
-    # Interpolation may round onto the upper score; the lower one then gives
-    # the same labels on the training rows, so use it.
-    threshold = F.when((F.col("frac") == 0) | (interpolated >= hi), lo).otherwise(interpolated)
+    threshold = threshold_expr(
+        F.col("n"), F.col("_lo"), F.coalesce(F.col("_hi"), F.col("_lo")), F.col("c_norm"), F.col("n_trees"), contamination
+    )
     return both.select(key, "n", threshold.alias("threshold"))
 
 
-def label_rows(scored: DataFrame, thresholds: DataFrame, key: str, n_keys: int) -> DataFrame:
+def label_rows(scored: DataFrame) -> DataFrame:
     """``is_anomaly``: score strictly above the device's threshold; null without a model."""
-    joined = join_per_key(scored, thresholds.select(key, "threshold"), key, n_keys, "left")
-    return joined.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
+    return scored.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
+
+
+def thresholds_of(scored: DataFrame, key: str) -> DataFrame:
+    """Per device: its row count and threshold, from rows that carry the threshold."""
+    return scored.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.first("threshold").alias("threshold"))
 
 
 def usable_rows(rows: DataFrame, key: str, features) -> DataFrame:

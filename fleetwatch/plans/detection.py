@@ -19,10 +19,11 @@ from fleetwatch.operators import models as model_table
 from fleetwatch.operators.forest import (
     ForestParams,
     device_counts,
-    device_thresholds,
+    thresholds_of,
     fit_forests,
     join_per_key,
     label_rows,
+    score_own_rows,
     score_rows,
     usable_rows,
 )
@@ -43,7 +44,6 @@ class Labelled:
     """Outputs of fitting and labelling the same rows."""
 
     rows: DataFrame  # input rows with path_total, score, threshold, is_anomaly
-    models: DataFrame  # one model row per device
     thresholds: DataFrame  # key, n, threshold
     n_keys: int
 
@@ -55,10 +55,8 @@ def fit_and_label(rows: DataFrame, key: str, id_cols: list[str], params: ForestP
     """
     counts = device_counts(rows, key)
     n_keys = counts.count()
-    models = fit_forests(rows, key, id_cols, params, counts)
-    scored = materialize(score_rows(rows, models, key, id_cols, params, counts))
-    thresholds = materialize(device_thresholds(scored, key, params.contamination, n_keys))
-    return Labelled(label_rows(scored, thresholds, key, n_keys), models, thresholds, n_keys)
+    scored = materialize(score_own_rows(rows, key, id_cols, params, counts, n_keys))
+    return Labelled(label_rows(scored), thresholds_of(scored, key), n_keys)
 
 
 def detect_anomalies(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> DataFrame:
@@ -72,8 +70,7 @@ def anomaly_score(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> Dat
     """Every clean reading's isolation score under its own device's forest."""
     clean = materialize(clean.select(*LOG_POSITION, *READING_COLUMNS))
     counts = device_counts(clean, SENSOR_KEY)
-    models = fit_forests(clean, SENSOR_KEY, SENSOR_IDS, params, counts)
-    scored = score_rows(clean, models, SENSOR_KEY, SENSOR_IDS, params, counts)
+    scored = score_own_rows(clean, SENSOR_KEY, SENSOR_IDS, params, counts, counts.count())
     return scored.select(*LOG_POSITION, SENSOR_KEY, "score")
 
 
@@ -115,8 +112,10 @@ def fit_device_models(
     counts = device_counts(train, key)
     n_keys = counts.count()
     models = fit_forests(train, key, id_cols, params, counts)
-    scored = score_rows(train, models, key, id_cols, params, counts)
-    thresholds = device_thresholds(scored, key, params.contamination, n_keys)
+    # The training rows are scored where they are grouped: the same forest is
+    # grown there from the same sample, so the model table is not shuffled.
+    scored = score_own_rows(train, key, id_cols, params, counts, n_keys)
+    thresholds = thresholds_of(scored, key)
     complete = models.drop("short_sample").join(thresholds.select(key, "threshold"), key)
     version = model_table.new_version(spark, model_root)
     model_table.write_version(complete, model_root, version)

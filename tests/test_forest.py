@@ -81,13 +81,19 @@ def test_labels_ignore_partitioning(spark, small_dir, labelled):
     assert (merged["is_anomaly_x"] == merged["is_anomaly_y"]).all()
 
 
-def test_salted_scoring_equals_whole_groups(spark, small_dir):
+def test_large_device_route_equals_fused_route(spark, small_dir, labelled):
+    """Sampled fit, salted scoring and histogram thresholds give the fused route's results."""
     clean = dedupe_readings(read_table(spark, small_dir, "sensor_messages"))
     whole = detection.anomaly_score(clean).toPandas()
-    salted = detection.anomaly_score(clean, ForestParams(features=PARAMS.features, rows_per_group=7)).toPandas()
+    params = ForestParams(features=PARAMS.features, rows_per_group=7, fused_max_rows=5)
+    salted = detection.anomaly_score(clean, params).toPandas()
     merged = whole.merge(salted, on=[*LOG_POSITION, "device_id"])
     assert len(merged) == len(whole)
     assert (merged["score_x"] == merged["score_y"]).all()
+    again = detection.detect_anomalies(clean, params).select(*LOG_POSITION, "is_anomaly").toPandas()
+    both = again.merge(labelled[[*LOG_POSITION, "is_anomaly"]], on=LOG_POSITION)
+    assert len(both) == len(labelled)
+    assert (both["is_anomaly_x"] == both["is_anomaly_y"]).all()
 
 
 def test_values_at_ranks_matches_sorting(spark):
