@@ -5,12 +5,15 @@ devices, and each call grows or walks the trees of one device.  All trees of
 a forest are grown together, one depth level at a time, so the Python work
 per device is a few dozen array operations regardless of the tree count.
 
-A forest is stored as three flat arrays in heap layout (root 1, children of
-node ``i`` at ``2i`` and ``2i + 1``), ``n_trees * 2 ** (depth + 1)`` long:
-``feature`` (-1 for a leaf), ``split`` (``x <= split`` goes left) and
-``path_micro`` (for leaves, ``depth + c(leaf size)`` in integer millionths).
-Summing integer path lengths makes a row's total path independent of the
-summation order, so scores and labels are exactly repeatable.
+Trees are grown in heap numbering (root 1, children of ``i`` at ``2i`` and
+``2i + 1``) and stored as a compact list of the nodes that exist, trees one
+after another: ``feature`` (-1 for a leaf), ``value`` (the split, with
+``x <= split`` going left, or for a leaf its path length
+``depth + c(leaf size)`` in integer millionths), ``left`` (list position of
+the left child; the right child follows it) and ``roots`` (list position of
+each tree's root).  Summing integer path lengths makes a row's total path
+independent of the summation order, so scores and labels are exactly
+repeatable.
 
 Random choices come from a generator seeded only by the forest seed, so every
 device's forest uses the same draws, however devices are spread over tasks.
@@ -19,6 +22,7 @@ device's forest uses the same draws, however devices are spread over tasks.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -58,7 +62,7 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
     wrapping round, from a drawn offset: a draw without replacement, since
     the order itself is a seeded pseudo-random permutation.
 
-    Returns ``(psi, depth, feature, split, path_micro)``.
+    Returns ``(psi, depth, Forest)``.
     """
     m, n_features = X.shape
     psi = min(max_samples, m)
@@ -72,6 +76,7 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
     node = np.ones(tree.size, dtype=np.int64)
     active = np.ones(tree.size, dtype=bool)
 
+    exists = np.zeros((n_trees, width), dtype=bool)
     feature = np.full((n_trees, width), -1, dtype=np.int32)
     split = np.zeros((n_trees, width), dtype=np.float64)
     path = np.zeros((n_trees, width), dtype=np.int64)
@@ -84,6 +89,7 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
         order = np.argsort(key, kind="stable")
         sel, key = sel[order], key[order]
         groups, first, counts = np.unique(key, return_index=True, return_counts=True)
+        exists[groups // width, groups % width] = True
         xs = X[rows[sel]]
         lo = np.minimum.reduceat(xs, first, axis=0)
         hi = np.maximum.reduceat(xs, first, axis=0)
@@ -120,34 +126,46 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
         right = X[rows[moving], g_feature[gi]] > g_cut[gi]
         node[moving] = 2 * node[moving] + right
 
-    return psi, depth, feature.ravel(), split.ravel(), path.ravel()
+    return psi, depth, _compact(exists, feature, split, path, width)
 
 
-def path_totals(
-    X: np.ndarray,
-    feature: np.ndarray,
-    split: np.ndarray,
-    path_micro: np.ndarray,
-    n_trees: int,
-    depth: int,
-    chunk: int = 8192,
-) -> np.ndarray:
+@dataclass
+class Forest:
+    """The nodes of all trees of one forest, in list form (see the module text)."""
+
+    feature: np.ndarray  # int8
+    value: np.ndarray  # float64
+    left: np.ndarray  # int32
+    roots: np.ndarray  # int32
+
+
+def _compact(exists, feature, split, path, width) -> Forest:
+    trees, heap = np.nonzero(exists)
+    keys = trees * width + heap  # row-major order: sorted by tree, then heap index
+    f = feature[trees, heap]
+    inner = f >= 0
+    left = np.full(keys.size, -1, dtype=np.int64)
+    left[inner] = np.searchsorted(keys, trees[inner] * width + 2 * heap[inner])
+    value = np.where(inner, split[trees, heap], path[trees, heap].astype(np.float64))
+    roots = np.searchsorted(keys, np.arange(exists.shape[0]) * width + 1)
+    return Forest(f.astype(np.int8), value, left.astype(np.int32), roots.astype(np.int32))
+
+
+def path_totals(X: np.ndarray, forest: Forest, depth: int, chunk: int = 8192) -> np.ndarray:
     """Total path length (integer millionths, summed over trees) of each row of ``X``."""
-    width = 2 ** (depth + 1)
-    feature = feature.reshape(n_trees, width)
-    split = split.reshape(n_trees, width)
-    path_micro = path_micro.reshape(n_trees, width)
-    trees = np.arange(n_trees)[:, None]
+    feature = forest.feature.astype(np.int64)
+    value, left = forest.value, forest.left.astype(np.int64)
+    roots = forest.roots.astype(np.int64)[:, None]
     out = np.empty(X.shape[0], dtype=np.int64)
     for lo in range(0, X.shape[0], chunk):
         xs = X[lo : lo + chunk]
         cols = np.arange(xs.shape[0])[None, :]
-        node = np.ones((n_trees, xs.shape[0]), dtype=np.int64)
+        node = np.repeat(roots, xs.shape[0], axis=1)
         for _ in range(depth):
-            f = feature[trees, node]
+            f = feature[node]
             leaf = f < 0
-            value = xs[cols, np.where(leaf, 0, f)]
-            right = value > split[trees, node]
-            node = np.where(leaf, node, 2 * node + right)
-        out[lo : lo + chunk] = path_micro[trees, node].sum(axis=0)
+            x = xs[cols, np.where(leaf, 0, f)]
+            step = left[node] + (x > value[node])
+            node = np.where(leaf, node, step)
+        out[lo : lo + chunk] = value[node].astype(np.int64).sum(axis=0)
     return out

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwatch.config import materialize
-from fleetwatch.functions.forest import average_path_length, grow_forest, path_totals
+from fleetwatch.functions.forest import Forest, average_path_length, grow_forest, path_totals
 from fleetwatch.functions.hashing import long_hash, unit_hash
 
 #: Per-device tables with at most this many rows are broadcast to row tables.
@@ -111,9 +111,10 @@ def model_schema(key: str, key_type: T.DataType) -> T.StructType:
             T.StructField("contamination", T.DoubleType()),
             T.StructField("c_norm", T.DoubleType()),
             T.StructField("features", T.ArrayType(T.StringType())),
-            T.StructField("feature", T.ArrayType(T.IntegerType())),
-            T.StructField("split", T.ArrayType(T.DoubleType())),
-            T.StructField("path_micro", T.ArrayType(T.LongType())),
+            T.StructField("feature", T.ArrayType(T.ByteType())),
+            T.StructField("value", T.ArrayType(T.DoubleType())),
+            T.StructField("left", T.ArrayType(T.IntegerType())),
+            T.StructField("roots", T.ArrayType(T.IntegerType())),
             T.StructField("short_sample", T.BooleanType()),
         ]
     )
@@ -127,9 +128,7 @@ def _fit_function(key: str, id_cols: list[str], params: ForestParams):
         wanted = min(n, params.sample_cap)
         pdf = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
         X = pdf[features].to_numpy(dtype=np.float64)
-        psi, depth, feature, split, path = grow_forest(
-            X, params.n_trees, params.max_samples, params.seed
-        )
+        psi, depth, forest = grow_forest(X, params.n_trees, params.max_samples, params.seed)
         c_norm = float(average_path_length(np.array([psi]))[0])
         return pd.DataFrame(
             {
@@ -142,9 +141,10 @@ def _fit_function(key: str, id_cols: list[str], params: ForestParams):
                 "contamination": [params.contamination],
                 "c_norm": [c_norm],
                 "features": [features],
-                "feature": [feature.astype(np.int32)],
-                "split": [split],
-                "path_micro": [path],
+                "feature": [forest.feature],
+                "value": [forest.value],
+                "left": [forest.left],
+                "roots": [forest.roots],
                 "short_sample": [len(pdf) < wanted],
             }
         )
@@ -211,14 +211,13 @@ def _score_function(key: str, features: list[str], out_cols: list[str]):
             return out
         mdl = model.iloc[0]
         X = rows[features].to_numpy(dtype=np.float64)
-        totals = path_totals(
-            X,
-            np.asarray(mdl["feature"], dtype=np.int64),
-            np.asarray(mdl["split"], dtype=np.float64),
-            np.asarray(mdl["path_micro"], dtype=np.int64),
-            int(mdl["n_trees"]),
-            int(mdl["depth"]),
+        forest = Forest(
+            np.asarray(mdl["feature"], dtype=np.int8),
+            np.asarray(mdl["value"], dtype=np.float64),
+            np.asarray(mdl["left"], dtype=np.int32),
+            np.asarray(mdl["roots"], dtype=np.int32),
         )
+        totals = path_totals(X, forest, int(mdl["depth"]))
         out["path_total"] = totals
         out["c_norm"] = float(mdl["c_norm"])
         out["n_trees"] = np.int32(mdl["n_trees"])
@@ -260,7 +259,7 @@ def score_rows(
     right = join_per_key(models, salts, key, n_keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), (F.col("_salts") - 1).cast("int")))
     )
-    right = right.select(key, "_salt", "n_trees", "depth", "c_norm", "feature", "split", "path_micro")
+    right = right.select(key, "_salt", "n_trees", "depth", "c_norm", "feature", "value", "left", "roots")
 
     out_fields = [
         T.StructField(c, T.LongType() if c in restored else _spark_type(rows, c)) for c in cols
@@ -296,13 +295,11 @@ def _fused_function(key: str, id_cols: list[str], params: ForestParams, cols: li
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         wanted = min(len(pdf), params.sample_cap)
         sample = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
-        psi, depth, feature, split, path = grow_forest(
+        psi, depth, forest = grow_forest(
             sample[features].to_numpy(dtype=np.float64), params.n_trees, params.max_samples, params.seed
         )
         out = pdf[cols].copy()
-        totals = path_totals(
-            pdf[features].to_numpy(dtype=np.float64), feature, split, path, params.n_trees, depth
-        )
+        totals = path_totals(pdf[features].to_numpy(dtype=np.float64), forest, depth)
         out["path_total"] = totals
         out["c_norm"] = float(average_path_length(np.array([psi]))[0])
         out["n_trees"] = np.int32(params.n_trees)

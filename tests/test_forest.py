@@ -16,8 +16,8 @@ PARAMS = detection.SENSOR_FOREST
 
 
 def _scores(X, fit_rows, params=PARAMS):
-    psi, depth, feature, split, path = grow_forest(fit_rows, params.n_trees, params.max_samples, params.seed)
-    totals = path_totals(X, feature, split, path, params.n_trees, depth)
+    psi, depth, forest = grow_forest(fit_rows, params.n_trees, params.max_samples, params.seed)
+    totals = path_totals(X, forest, depth)
     c = average_path_length(np.array([psi]))[0]
     if c == 0:
         return np.full(len(X), 0.5)
