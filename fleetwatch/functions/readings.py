@@ -33,16 +33,24 @@ def _quoted(text: Column, field: str) -> Column:
     return text.rlike(f'"{field}"\\s*:\\s*"')
 
 
-def decode_value(value: Column) -> dict[str, Column]:
-    """Expressions for the decoded fields of a binary or string message value.
+def parse_value(value: Column) -> tuple[Column, Column]:
+    """(text, typed struct) of a message value: the JSON parse against the reading schema.
+
+    Select these as columns of their own before ``decode_fields``: Spark then
+    parses each message once instead of once per field that reads it.
+    """
+    text = value.cast("string")
+    return text, F.from_json(text, TYPED_SCHEMA, _OPTS)
+
+
+def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Column]:
+    """Expressions for the decoded fields, given the value, its text and its parsed struct.
 
     Returns columns ``device_id``, ``event_time``, the metrics, ``is_object``
     (the text is a JSON object), ``wrong_type`` (a known field holds a value
     of another kind) and ``is_corrupt``.
     """
-    text = value.cast("string")
     empty = value.isNull() | (F.length(value) == 0)
-    typed = F.from_json(text, TYPED_SCHEMA, _OPTS)
     typed_failed = typed.isNull() | typed[_BAD].isNotNull()
     shape = F.from_json(text, _SHAPE_SCHEMA, _OPTS)
     # The second parse runs only on the rare rows the first one rejected.

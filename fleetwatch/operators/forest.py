@@ -70,6 +70,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, n_keys: int, how
     return rows.join(per_key, key, how)
 
 
+def python_partitions(spark) -> int:
+    """Partitions for a CPU-heavy grouped pandas stage.
+
+    An explicit count keeps adaptive execution from merging small but
+    expensive partitions into a few tasks.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def device_counts(rows: DataFrame, key: str) -> DataFrame:
     """Rows per device, materialized: it is small and read several times."""
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -184,6 +193,7 @@ def fit_forests(
 
     def fitted(slack: float, source: DataFrame, source_counts: DataFrame):
         cand = _candidates(source, source_counts, key, id_cols, params, n_keys, slack)
+        cand = cand.repartition(python_partitions(rows.sparkSession), key)
         return cand.groupBy(key).applyInPandas(fit, schema)
 
     models = materialize(fitted(1.0, prepared, counts))
@@ -273,6 +283,9 @@ def score_rows(
         ]
     )
     fn = _score_function(key, list(params.features), cols)
+    n_parts = python_partitions(rows.sparkSession)
+    left = left.repartition(n_parts, key, "_salt")
+    right = right.repartition(n_parts, key, "_salt")
     scored = (
         left.groupBy(key, "_salt")
         .cogroup(right.groupBy(key, "_salt"))
@@ -348,6 +361,7 @@ def score_own_rows(
             T.StructField("_hi", T.LongType()),
         ]
     )
+    tagged = tagged.repartition(python_partitions(rows.sparkSession), key)
     fused = tagged.groupBy(key).applyInPandas(_fused_function(key, id_cols, params, cols), out_schema)
     fused = _restore(fused, restored)
     fused = fused.withColumn("score", score_expr(F.col("path_total"), F.col("c_norm"), F.col("n_trees")))

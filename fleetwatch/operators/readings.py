@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.readings import (
     METRICS,
-    decode_value,
+    decode_fields,
+    parse_value,
     encode_key,
     encode_value,
     finite,
@@ -32,9 +33,19 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded reading fields plus ``is_object``/``wrong_type``/``is_corrupt``."""
-    exprs = decode_value(F.col(value_col))
-    return messages.select("*", *[c.alias(n) for n, c in exprs.items()])
+    """Add the decoded reading fields plus ``is_object``/``wrong_type``/``is_corrupt``.
+
+    The JSON is parsed once per message, however many fields and checks read
+    the result: the parse is produced by a one-element ``explode``, and
+    Catalyst does not push filters on a generator's output below it (it
+    would otherwise substitute the whole decoding into every predicate and
+    parse the text once per reference).
+    """
+    text, typed = parse_value(F.col(value_col))
+    once = F.explode(F.array(F.struct(text.alias("_text"), typed.alias("_typed")))).alias("_p")
+    parsed = messages.select("*", once).select(*messages.columns, "_p._text", "_p._typed")
+    exprs = decode_fields(F.col(value_col), F.col("_text"), F.col("_typed"))
+    return parsed.select(*messages.columns, *[c.alias(n) for n, c in exprs.items()])
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:

@@ -19,9 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table from ``data_dir``; column pruning and filters reach the scan.
+
+    A table stored as very few files and row groups arrives in fewer splits
+    than the cluster has cores; with ``spread`` it is then redistributed
+    round-robin once, so decoding does not run in a single task.  Large
+    tables arrive in many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def register_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> None:
