@@ -46,7 +46,8 @@ def parse_value(value: Column) -> tuple[Column, Column]:
 def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Column]:
     """Expressions for the decoded fields, given the value, its text and its parsed struct.
 
-    Returns columns ``device_id``, ``event_time``, the metrics, ``is_object``
+    Returns columns ``device_id``, ``epoch_seconds`` (the message's own
+    ``timestamp``), ``event_time``, the metrics, ``is_object``
     (the text is a JSON object), ``wrong_type`` (a known field holds a value
     of another kind) and ``is_corrupt``.
     """
@@ -75,6 +76,7 @@ def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Colum
     wrong_type = is_object & (typed_failed | quoted_special)
     return {
         "device_id": F.when(is_object, typed["device_id"]),
+        "epoch_seconds": F.when(is_object, ts),
         "event_time": event_time,
         **metrics,
         "is_object": is_object,

@@ -492,6 +492,16 @@ def label_rows(scored: DataFrame) -> DataFrame:
     return scored.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
 
 
+def filter_anomalies(labelled: DataFrame) -> DataFrame:
+    """Rows labelled unusual; rows labelled usual or without a label are dropped."""
+    return labelled.where(F.col("is_anomaly"))
+
+
+def prediction_of(is_anomaly):
+    """The two-valued form of a label: -1 for unusual, +1 for usual, null without a label."""
+    return F.when(is_anomaly, F.lit(-1)).when(~is_anomaly, F.lit(1))
+
+
 def thresholds_of(scored: DataFrame, key: str) -> DataFrame:
     """Per device: its row count and threshold, from rows that carry the threshold."""
     return scored.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.first("threshold").alias("threshold"))

@@ -86,6 +86,25 @@ def latest_models(spark: SparkSession, root: str, key: str = "device_id") -> Dat
     return models.join(newest, [key, "model_version"], "left_semi")
 
 
+def replaced_versions(spark: SparkSession, root: str, key: str = "device_id") -> DataFrame:
+    """Per device: its current committed version and the one it replaced (null if none).
+
+    Works on the key and version columns only, never on the stored forests.
+    """
+    models = read_models(spark, root)
+    if models is None:
+        return None
+    versions = models.select(key, "model_version")
+    current = versions.groupBy(key).agg(F.max("model_version").alias("model_version"))
+    earlier = (
+        versions.join(current.withColumnRenamed("model_version", "_current"), key)
+        .where(F.col("model_version") < F.col("_current"))
+        .groupBy(key)
+        .agg(F.max("model_version").alias("replaced_version"))
+    )
+    return current.join(earlier, key, "left")
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """Rows holding the greatest ``order_col`` of their key (one per key)."""
     w = Window.partitionBy(key).orderBy(F.col(order_col).desc())

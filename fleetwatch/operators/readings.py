@@ -54,6 +54,21 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     return decoded.select(*LOG_POSITION, "broker_time", *READING_COLUMNS, "is_corrupt")
 
 
+def event_times(messages: DataFrame) -> DataFrame:
+    """Each distinct message's epoch seconds (``timestamp``) and the event time made from them.
+
+    Seconds outside the years 1 to 9999 give a null event time rather than a
+    failed or wrapped conversion.
+    """
+    decoded = with_decoded(distinct_positions(messages))
+    return decoded.select(*LOG_POSITION, "device_id", F.col("epoch_seconds").alias("timestamp"), "event_time")
+
+
+def project_features(readings: DataFrame, key: str = "device_id", features=METRICS) -> DataFrame:
+    """The key and the metric columns of each reading, the input of a per-device model."""
+    return readings.select(key, *features)
+
+
 def quarantine_reason(value_col: str = "value"):
     """First reason a decoded message cannot become a usable reading, else null."""
     v = F.col(value_col)

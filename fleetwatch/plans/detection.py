@@ -23,6 +23,7 @@ from fleetwatch.operators.forest import (
     fit_forests,
     join_per_key,
     label_rows,
+    prediction_of,
     score_own_rows,
     score_rows,
     usable_rows,
@@ -66,6 +67,24 @@ def detect_anomalies(clean: DataFrame, params: ForestParams = SENSOR_FOREST) ->
     return out.rows.select(*LABELLED_COLUMNS)
 
 
+def label_anomalies(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> DataFrame:
+    """Every clean reading with its score, its device's threshold and both label forms.
+
+    ``prediction`` is -1 for a reading scored above its device's threshold and
+    +1 otherwise; ``is_anomaly`` is the same label as a boolean.
+    """
+    clean = materialize(clean.select(*LOG_POSITION, *READING_COLUMNS))
+    out = fit_and_label(clean, SENSOR_KEY, SENSOR_IDS, params)
+    return out.rows.select(
+        *LOG_POSITION,
+        SENSOR_KEY,
+        "score",
+        "threshold",
+        prediction_of(F.col("is_anomaly")).alias("prediction"),
+        "is_anomaly",
+    )
+
+
 def anomaly_score(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> DataFrame:
     """Every clean reading's isolation score under its own device's forest."""
     clean = materialize(clean.select(*LOG_POSITION, *READING_COLUMNS))
@@ -205,6 +224,7 @@ __all__ = [
     "SENSOR_FOREST",
     "VITAL_FOREST",
     "detect_anomalies",
+    "label_anomalies",
     "anomaly_score",
     "contamination_threshold",
     "split_readings",

@@ -10,6 +10,8 @@ shared storage on a cluster.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from fleetwatch.functions.vitals import parse_device_id
 from fleetwatch.operators import lake, reports
 from fleetwatch.operators import models as model_table
 from fleetwatch.operators.publish import publish
+from fleetwatch.operators.forest import filter_anomalies
 from fleetwatch.operators.mqtt import mqtt_ingest, payload_quarantine, topic_filter
 from fleetwatch.operators.readings import (
     CLEAN_COLUMNS,
@@ -27,6 +30,8 @@ from fleetwatch.operators.readings import (
     decode_readings,
     dedupe_readings,
     encode_readings,
+    event_times,
+    project_features,
     quarantine_bad_messages,
     training_cap,
 )
@@ -74,6 +79,16 @@ def decode_readings_job(spark, data_dir):
     return decode_readings(_t(spark, data_dir, "sensor_messages"))
 
 
+def event_time_job(spark, data_dir):
+    """Each distinct message's epoch seconds and the UTC event time made from them."""
+    return event_times(_t(spark, data_dir, "sensor_messages"))
+
+
+def project_features_job(spark, data_dir):
+    """The device key and the three metrics of every clean reading."""
+    return project_features(clean_readings(spark, data_dir))
+
+
 def quarantine_bad_messages_job(spark, data_dir):
     """Writes the quarantine and the clean readings side by side; returns the quarantine."""
     messages = _t(spark, data_dir, "sensor_messages")
@@ -194,6 +209,36 @@ def _default_device(clean: DataFrame) -> int:
     return clean.agg(F.min("device_id")).first()[0]
 
 
+def lake_register_job(spark, data_dir, table: str = "iot_readings"):
+    """Lands clean readings as plain partitioned files, then declares a SQL table over them.
+
+    The table is created over the written folder, its partition folders are
+    recovered, and the rows are returned as SQL reads them through ``table``.
+    """
+    folder = scratch_path(spark, "lake_register")
+    path = f"{folder}/{table}"
+    clean = clean_readings(spark, data_dir).select(*CLEAN_COLUMNS)
+    lake.write_partitioned(clean, path, ["device_id"], ["event_time"])
+    lake.register_snapshot(spark, table, path, time.time_ns() // 1000, clean.schema, ["device_id"])
+    return spark.sql(f"SELECT * FROM `{table}`").select(*CLEAN_COLUMNS)
+
+
+def lake_recover_partitions_job(spark, data_dir, table: str = "iot_readings"):
+    """Declares a table over landed files, recovers its partition folders, counts rows per folder.
+
+    A table declared over existing folders lists none of them (and reads no
+    rows) until its partitions are recovered.
+    """
+    folder = scratch_path(spark, "lake_partitions")
+    path = f"{folder}/{table}"
+    clean = clean_readings(spark, data_dir).select(*CLEAN_COLUMNS)
+    lake.write_partitioned(clean, path, ["device_id"], ["event_time"])
+    name = lake.new_table_name(table)
+    lake.create_external_table(spark, name, path, clean.schema, ["device_id"])
+    lake.recover_partitions(spark, name)
+    return lake.partition_counts(spark, name, ["device_id"])
+
+
 def device_lookup_job(spark, data_dir, device_id: int | None = None, table: str = "sensor_readings"):
     """All readings of one device, read from that device's partition of the history table."""
     stored = lake_write_job(spark, data_dir, table)
@@ -242,11 +287,21 @@ def unusual_readings_job(spark, data_dir):
     folder = scratch_path(spark, "unusual")
     _write_quarantine(messages, folder)
     labelled = detection.detect_anomalies(dedupe_readings(messages))
-    alerts = labelled.where(F.col("is_anomaly")).drop("is_anomaly")
+    alerts = filter_anomalies(labelled).drop("is_anomaly")
     alerts.write.mode("errorifexists").parquet(f"{folder}/alerts")
     return spark.read.parquet(f"{folder}/alerts")
 
 
+def filter_anomalies_job(spark, data_dir):
+    """The clean readings labelled unusual for their own device."""
+    return filter_anomalies(detect_anomalies_job(spark, data_dir)).drop("is_anomaly")
+
+
+def label_anomalies_job(spark, data_dir):
+    """Every clean reading's score, threshold and -1/+1 prediction under its own device's forest."""
+    return detection.label_anomalies(clean_readings(spark, data_dir))
+
+
 def anomaly_score_job(spark, data_dir):
     return detection.anomaly_score(clean_readings(spark, data_dir))
 
@@ -281,6 +336,30 @@ def model_load_job(spark, data_dir, cut: str = DEFAULT_CUT):
     return model_table.latest_models(spark, root).select("device_id", "model_version", "n_train", "threshold")
 
 
+def model_save_job(spark, data_dir, cut: str = DEFAULT_CUT):
+    """Stores one model per device twice (readings before ``cut``, then all readings).
+
+    Returns each device's stored current model as read back from the model
+    table, with the version it replaced: devices trained in both runs show
+    the first run's version there, devices first seen after ``cut`` none.
+    """
+    root = scratch_path(spark, "models")
+    clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root)
+    detection.fit_device_models(_train_part(clean), root)
+    current = model_table.latest_models(spark, root).select(
+        "device_id",
+        "model_version",
+        "n_train",
+        "sample_size",
+        "n_trees",
+        F.size("value").alias("n_nodes"),
+        "threshold",
+    )
+    replaced = model_table.replaced_versions(spark, root).select("device_id", "replaced_version")
+    return current.join(replaced, "device_id", "left")
+
+
 def predict_with_models_job(spark, data_dir, cut: str = DEFAULT_CUT):
     """Models fitted on readings before ``cut``; readings from ``cut`` on labelled with them."""
     root = scratch_path(spark, "models")

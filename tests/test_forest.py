@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.forest import average_path_length, grow_forest, path_totals
 from fleetwatch.functions.hashing import unit_hash
-from fleetwatch.operators.forest import ForestParams, values_at_ranks
+from fleetwatch.operators.forest import ForestParams, filter_anomalies, prediction_of, values_at_ranks
 from fleetwatch.operators.readings import LOG_POSITION, dedupe_readings
 from fleetwatch.operators.training import train_test_split
 from fleetwatch.plans import detection
@@ -131,3 +131,20 @@ def test_split_breaks_hash_ties_by_id(spark):
     counts = df.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
     out = train_test_split(df.withColumn("same", F.lit(1)), "device_id", ["same"], counts, 1)
     assert out.where("part = 'test'").count() == 3
+
+
+def test_prediction_form_and_filter_keep_only_flagged(spark):
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, is_anomaly boolean")
+    out = {r.id: r.p for r in df.select("id", prediction_of(F.col("is_anomaly")).alias("p")).collect()}
+    assert out == {1: -1, 2: 1, 3: None}
+    assert [r.id for r in filter_anomalies(df).collect()] == [1]
+
+
+def test_label_forms_agree_with_flags(spark, small_dir, labelled):
+    clean = dedupe_readings(read_table(spark, small_dir, "sensor_messages"))
+    forms = detection.label_anomalies(clean).toPandas()
+    assert len(forms) == len(labelled)
+    assert ((forms.prediction == -1) == forms.is_anomaly).all()
+    assert ((forms.score > forms.threshold) == forms.is_anomaly).all()
+    merged = forms.merge(labelled[[*LOG_POSITION, "is_anomaly"]], on=LOG_POSITION)
+    assert (merged.is_anomaly_x == merged.is_anomaly_y).all()

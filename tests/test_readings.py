@@ -8,6 +8,8 @@ from fleetwatch.operators.readings import (
     decode_readings,
     dedupe_readings,
     encode_readings,
+    event_times,
+    project_features,
     quarantine_bad_messages,
     training_cap,
     with_decoded,
@@ -131,3 +133,35 @@ def test_training_cap_is_global_first_n(spark, small_dir):
     got = [tuple(r[c] for c in LOG_POSITION) for r in training_cap(clean, n).collect()]
     rows = sorted(clean.collect(), key=lambda r: (r.event_time, r.topic.encode(), r.kafka_partition, r.log_offset))
     assert sorted(got) == sorted(tuple(r[c] for c in LOG_POSITION) for r in rows[:n])
+
+
+def test_event_times_keep_seconds_and_guard_the_range(spark):
+    # Made-up messages for the test: in range, before year 1, after year 9999, a string, no object.
+    values = [
+        b'{"device_id": 1, "timestamp": 1704067200}',
+        b'{"device_id": 2, "timestamp": -62135596801}',
+        b'{"device_id": 3, "timestamp": 253402300800}',
+        b'{"device_id": 4, "timestamp": 253402300799}',
+        b'{"device_id": 5, "timestamp": "1704067200"}',
+        b'{"device_id": 6}',
+        b"not json",
+    ]
+    rows = [("t", 0, i, v) for i, v in enumerate(values)] + [("t", 0, 0, values[0])]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, log_offset long, value binary")
+    out = {r.log_offset: r for r in event_times(df).collect()}
+    assert len(out) == len(values)
+    assert out[0].timestamp == 1704067200
+    assert out[0].event_time.isoformat().startswith("2024-01-01T00:00")
+    assert out[1].timestamp == -62135596801 and out[1].event_time is None
+    assert out[2].timestamp == 253402300800 and out[2].event_time is None
+    assert out[3].event_time is not None and out[3].event_time.year == 9999
+    assert out[5].timestamp is None and out[5].event_time is None
+    assert out[6].device_id is None and out[6].event_time is None
+
+
+def test_project_features_keeps_key_and_metrics(spark, odd_dir):
+    clean = dedupe_readings(read_table(spark, odd_dir, "sensor_messages"))
+    projected = project_features(clean)
+    assert projected.columns == ["device_id", "temperature", "humidity", "pressure"]
+    assert projected.exceptAll(clean.select(*projected.columns)).count() == 0
+    assert projected.count() == clean.count()

@@ -50,3 +50,33 @@ def test_model_store_skips_unfinished_and_reloads(spark, small_dir, scratch):
     merged = labelled.merge(direct, on=LOG_POSITION)
     assert len(merged) == len(direct)
     assert (merged.is_anomaly_x == merged.is_anomaly_y).all()
+
+
+def test_declared_table_reads_nothing_until_partitions_are_recovered(spark, odd_dir, scratch):
+    clean = dedupe_readings(read_table(spark, odd_dir, "sensor_messages")).select(*CLEAN_COLUMNS)
+    path = f"{scratch}/plain"
+    lake.write_partitioned(clean, path, ["device_id"], ["event_time"])
+    name = lake.new_table_name("declared")
+    lake.create_external_table(spark, name, path, clean.schema, ["device_id"])
+    assert spark.table(name).count() == 0
+    lake.recover_partitions(spark, name)
+    assert _same_rows(spark.table(name).select(*CLEAN_COLUMNS), clean)
+    counts = lake.partition_counts(spark, name, ["device_id"])
+    want = clean.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    assert _same_rows(counts, want)
+
+
+def test_replaced_versions_follow_the_runs(spark, small_dir, scratch):
+    clean = dedupe_readings(read_table(spark, small_dir, "sensor_messages")).select(*LOG_POSITION, *READING_COLUMNS)
+    root = f"{scratch}/models"
+    first_devices = clean.select("device_id").distinct().orderBy("device_id").limit(3)
+    first = detection.fit_device_models(clean.join(first_devices, "device_id", "left_semi"), root).toPandas()
+    second = detection.fit_device_models(clean, root).toPandas()
+    v1, v2 = int(first.model_version.iloc[0]), int(second.model_version.iloc[0])
+    assert v2 > v1
+    replaced = model_table.replaced_versions(spark, root).toPandas().set_index("device_id")
+    assert (replaced.model_version == v2).all()
+    for device in replaced.index:
+        want = v1 if device in set(first.device_id) else None
+        got = replaced.loc[device, "replaced_version"]
+        assert (got == want) if want is not None else (got != got or got is None)
