@@ -206,7 +206,7 @@ def fit_forests(
         # refit only those devices with a wider cut.
         slack *= 2.0
         redo_counts = counts.join(short, key, "left_semi")
-        redo_rows = prepared.join(F.broadcast(short), key, "left_semi")
+        redo_rows = join_per_key(prepared, short, key, short.count(), "left_semi")
         refit = fitted(slack, redo_rows, redo_counts)
         models = materialize(models.join(short, key, "left_anti").unionByName(refit))
 

@@ -31,8 +31,13 @@ from fleetwatch.operators.readings import (
 
 
 def _small(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Broadcast hint for a dimension table whose row count is known to be bounded."""
-    if rows is None or rows <= BROADCAST_MAX_KEYS:
+    """Broadcast hint for a dimension table whose row count is known and bounded.
+
+    Without a known count no hint is given: Spark then broadcasts the table
+    only if its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+    (at planning time, or at run time with adaptive execution).
+    """
+    if rows is not None and rows <= BROADCAST_MAX_KEYS:
         return F.broadcast(df)
     return df
 

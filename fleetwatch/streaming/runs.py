@@ -162,7 +162,8 @@ class ModelUpdateStep:
             return
         seen = fresh.select("device_id").distinct()
         history = SensorIngest(self.ingest_root).clean(spark)
-        rows = history.join(F.broadcast(seen), "device_id", "left_semi").select(*LOG_POSITION, *READING_COLUMNS)
+        # No hint: the batch's device list is broadcast only if Spark measures it as small.
+        rows = history.join(seen, "device_id", "left_semi").select(*LOG_POSITION, *READING_COLUMNS)
         if not rows.isEmpty():
             detection.fit_device_models(rows, self.model_root).count()
         self.done.write(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
