@@ -129,6 +129,26 @@ def model_schema(key: str, key_type: T.DataType) -> T.StructType:
     )
 
 
+def _model_row(key: str, key_value, n: int, psi: int, depth: int, forest, features, params: ForestParams, short: bool) -> dict:
+    """One stored model as a row: its sizes, parameters and compact node lists."""
+    return {
+        key: [key_value],
+        "n_train": [n],
+        "sample_size": [psi],
+        "depth": [depth],
+        "n_trees": [params.n_trees],
+        "seed": [params.seed],
+        "contamination": [params.contamination],
+        "c_norm": [float(average_path_length(np.array([psi]))[0])],
+        "features": [features],
+        "feature": [forest.feature],
+        "value": [forest.value],
+        "left": [forest.left],
+        "roots": [forest.roots],
+        "short_sample": [short],
+    }
+
+
 def _fit_function(key: str, id_cols: list[str], params: ForestParams):
     features = list(params.features)
 
@@ -138,25 +158,8 @@ def _fit_function(key: str, id_cols: list[str], params: ForestParams):
         pdf = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
         X = pdf[features].to_numpy(dtype=np.float64)
         psi, depth, forest = grow_forest(X, params.n_trees, params.max_samples, params.seed)
-        c_norm = float(average_path_length(np.array([psi]))[0])
-        return pd.DataFrame(
-            {
-                key: [pdf[key].iloc[0]],
-                "n_train": [n],
-                "sample_size": [psi],
-                "depth": [depth],
-                "n_trees": [params.n_trees],
-                "seed": [params.seed],
-                "contamination": [params.contamination],
-                "c_norm": [c_norm],
-                "features": [features],
-                "feature": [forest.feature],
-                "value": [forest.value],
-                "left": [forest.left],
-                "roots": [forest.roots],
-                "short_sample": [len(pdf) < wanted],
-            }
-        )
+        row = _model_row(key, pdf[key].iloc[0], n, psi, depth, forest, features, params, len(pdf) < wanted)
+        return pd.DataFrame(row)
 
     return fit
 
@@ -327,6 +330,70 @@ def _fused_function(key: str, id_cols: list[str], params: ForestParams, cols: li
     return run
 
 
+def _fused_fit_function(key: str, id_cols: list[str], params: ForestParams):
+    """Grow a device's forest from all its rows, score them, and return the model with its quantile ends."""
+    features = list(params.features)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        sample = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(min(n, params.sample_cap))
+        psi, depth, forest = grow_forest(
+            sample[features].to_numpy(dtype=np.float64), params.n_trees, params.max_samples, params.seed
+        )
+        totals = path_totals(pdf[features].to_numpy(dtype=np.float64), forest, depth)
+        lo, hi = _rank_ends(n, params.contamination)
+        ordered = np.sort(totals)
+        row = _model_row(key, pdf[key].iloc[0], n, psi, depth, forest, features, params, False)
+        row.update({"_n": [n], "_lo": [int(ordered[lo])], "_hi": [int(ordered[hi])]})
+        return pd.DataFrame(row)
+
+    return run
+
+
+def fit_own_models(
+    rows: DataFrame,
+    key: str,
+    id_cols: list[str],
+    params: ForestParams,
+    counts: DataFrame,
+    n_keys: int,
+) -> DataFrame:
+    """One model per device with its threshold from the scores of its own rows.
+
+    Devices up to ``fused_max_rows`` rows are grouped once: the task grows the
+    forest, scores the device's rows and takes their exact quantile, so only
+    one model row per device leaves it.  Larger devices are fitted on their
+    bounded hash sample, scored in salted groups and thresholded from
+    histograms.  Both routes grow the same forest and give the same threshold.
+    Returns the ``model_schema`` columns plus ``threshold``.
+    """
+    safe_ids, _ = _arrow_safe(rows, [c for c in id_cols if c != key])
+    sized = join_per_key(rows, counts.select(key, "n"), key, n_keys)
+    small = sized.where(F.col("n") <= params.fused_max_rows).drop("n")
+    large = sized.where(F.col("n") > params.fused_max_rows).drop("n")
+    prepared = small.select(key, *safe_ids, *params.features)
+    tagged = prepared.withColumn("_h", unit_hash(f"{params.seed}:sample", *id_cols))
+    schema = model_schema(key, _spark_type(rows, key))
+    fused_schema = T.StructType(
+        list(schema.fields)
+        + [T.StructField(c, T.LongType()) for c in ("_n", "_lo", "_hi")]
+    )
+    tagged = tagged.repartition(python_partitions(rows.sparkSession), key)
+    fused = tagged.groupBy(key).applyInPandas(_fused_fit_function(key, id_cols, params), fused_schema)
+    threshold = threshold_expr(
+        F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("c_norm"), F.col("n_trees"), params.contamination
+    )
+    fused = fused.withColumn("threshold", threshold).drop("_n", "_lo", "_hi")
+    large_counts = counts.where(F.col("n") > params.fused_max_rows)
+    n_large = large_counts.count()
+    if n_large == 0:
+        return fused
+    models = fit_forests(large, key, id_cols, params, large_counts)
+    scored = materialize(score_rows(large, models, key, id_cols, params, large_counts))
+    thresholds = device_thresholds(scored, key, params.contamination, n_large)
+    return fused.unionByName(join_per_key(models, thresholds.select(key, "threshold"), key, n_large))
+
+
 def score_own_rows(
     rows: DataFrame,
     key: str,

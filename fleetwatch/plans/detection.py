@@ -20,7 +20,7 @@ from fleetwatch.operators.forest import (
     ForestParams,
     device_counts,
     thresholds_of,
-    fit_forests,
+    fit_own_models,
     join_per_key,
     label_rows,
     prediction_of,
@@ -130,12 +130,9 @@ def fit_device_models(
     train = materialize(train)
     counts = device_counts(train, key)
     n_keys = counts.count()
-    models = fit_forests(train, key, id_cols, params, counts)
-    # The training rows are scored where they are grouped: the same forest is
-    # grown there from the same sample, so the model table is not shuffled.
-    scored = score_own_rows(train, key, id_cols, params, counts, n_keys)
-    thresholds = thresholds_of(scored, key)
-    complete = models.drop("short_sample").join(thresholds.select(key, "threshold"), key)
+    # Each ordinary device is fitted and thresholded in one grouped task, so
+    # neither its rows' scores nor a second copy of its forest are produced.
+    complete = fit_own_models(train, key, id_cols, params, counts, n_keys).drop("short_sample")
     version = model_table.new_version(spark, model_root)
     model_table.write_version(complete, model_root, version)
     stored = model_table.read_models(spark, model_root).where(F.col("model_version") == version)

@@ -148,3 +148,22 @@ def test_label_forms_agree_with_flags(spark, small_dir, labelled):
     assert ((forms.score > forms.threshold) == forms.is_anomaly).all()
     merged = forms.merge(labelled[[*LOG_POSITION, "is_anomaly"]], on=LOG_POSITION)
     assert (merged.is_anomaly_x == merged.is_anomaly_y).all()
+
+
+def test_fused_fit_stores_the_sampled_routes_models(spark, small_dir, scratch):
+    """Fitting small devices in one grouped task stores the same forests and thresholds as the sampled route."""
+    clean = dedupe_readings(read_table(spark, small_dir, "sensor_messages")).select(
+        *LOG_POSITION, "device_id", "event_time", *PARAMS.features
+    )
+    fused = detection.fit_device_models(clean, f"{scratch}/fused").toPandas()
+    sampled_params = ForestParams(features=PARAMS.features, rows_per_group=7, fused_max_rows=5)
+    sampled = detection.fit_device_models(clean, f"{scratch}/sampled", params=sampled_params).toPandas()
+    merged = fused.merge(sampled, on="device_id")
+    assert len(merged) == len(fused) == len(sampled)
+    assert (merged.n_train_x == merged.n_train_y).all()
+    assert (merged.sample_size_x == merged.sample_size_y).all()
+    assert np.allclose(merged.threshold_x, merged.threshold_y, rtol=0, atol=1e-12)
+    f_nodes = spark.read.parquet(f"{scratch}/fused/versions").select("device_id", "value").toPandas()
+    s_nodes = spark.read.parquet(f"{scratch}/sampled/versions").select("device_id", "value").toPandas()
+    both = f_nodes.merge(s_nodes, on="device_id")
+    assert all(np.array_equal(a, b) for a, b in zip(both.value_x, both.value_y))
