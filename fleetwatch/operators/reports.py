@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.config import materialize
 from fleetwatch.functions.readings import METRICS
 from fleetwatch.functions.timeparts import (
     local_date,
@@ -314,6 +315,79 @@ def alerts_by_care_team(
     )
 
 
+def _peak(score: Column, micros: Column) -> Column:
+    """Orders episodes' readings by score, then earliest time: the max is the peak."""
+    return F.struct(score.alias("score"), (-micros).alias("neg_micros"))
+
+
+def alert_episodes(
+    labelled: DataFrame, gap_seconds: int = 3600, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Merges each device's flagged readings into episodes, one alert per event.
+
+    Flagged readings of a device, in time order, belong to one episode while
+    each is at most ``gap_seconds`` after the previous one.  An episode has its
+    first and last reading time, its number of flagged readings and its peak
+    (highest score, earliest on ties).  ``episode`` numbers a device's
+    episodes from 1 in time order.
+
+    Readings are split into time buckets of ``bucket_seconds``: episodes are
+    found inside each (device, bucket) with a window, and a per-bucket summary
+    (one row per non-empty bucket, tiny next to the rows) decides whether a
+    bucket's first episode continues the previous bucket's last one.  A
+    device with a large share of the readings is thus never sorted in one task.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    flagged = labelled.where(F.col("is_anomaly") & F.col("event_time").isNotNull()).select(
+        "device_id", F.unix_micros("event_time").alias("_us"), "score"
+    )
+    flagged = flagged.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
+    w_in = Window.partitionBy("device_id", "_b").orderBy("_us")
+    starts = F.coalesce((F.col("_us") - F.lag("_us").over(w_in)) > gap, F.lit(True)).cast("int")
+    local = flagged.withColumn("_starts", starts).withColumn(
+        "_local", F.sum("_starts").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    # Written once: both the bucket summary and the final merge read the pieces.
+    pieces = materialize(
+        local.groupBy("device_id", "_b", "_local").agg(
+            F.min("_us").alias("_first"),
+            F.max("_us").alias("_last"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max(_peak(F.col("score"), F.col("_us"))).alias("_peak"),
+        ),
+        "episode-pieces",
+    )
+    buckets = pieces.groupBy("device_id", "_b").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_local").alias("_pieces")
+    )
+    w_across = Window.partitionBy("device_id").orderBy("_b")
+    joins = F.coalesce((F.col("_first") - F.lag("_last").over(w_across)) <= gap, F.lit(False)).cast("int")
+    buckets = buckets.withColumn("_joins", joins).withColumn("_new", F.col("_pieces") - F.col("_joins"))
+    before = F.coalesce(
+        F.sum("_new").over(w_across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    offsets = buckets.select("device_id", "_b", "_joins", before.alias("_offset"))
+    numbered = pieces.join(offsets, ["device_id", "_b"]).withColumn(
+        "episode", F.col("_offset") + F.col("_local") - F.col("_joins")
+    )
+    episodes = numbered.groupBy("device_id", "episode").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_n").alias("anomalies"),
+        F.max("_peak").alias("_peak"),
+    )
+    return episodes.select(
+        "device_id",
+        "episode",
+        F.timestamp_micros("_first").alias("episode_start"),
+        F.timestamp_micros("_last").alias("episode_end"),
+        F.floor((F.col("_last") - F.col("_first")) / 1_000_000).alias("duration_seconds"),
+        "anomalies",
+        F.col("_peak.score").alias("peak_score"),
+        F.timestamp_micros(-F.col("_peak.neg_micros")).alias("peak_time"),
+    )
+
+
 # ---------------------------------------------------------------- vitals
 
 

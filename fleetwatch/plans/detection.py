@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import materialize
 from fleetwatch.functions.readings import METRICS
 from fleetwatch.operators import models as model_table
+from fleetwatch.operators import reports
 from fleetwatch.operators.forest import (
     ForestParams,
     device_counts,
@@ -85,6 +86,13 @@ def label_anomalies(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> D
     )
 
 
+def alert_episodes(clean: DataFrame, gap_seconds: int = 3600, params: ForestParams = SENSOR_FOREST) -> DataFrame:
+    """Each device's unusual readings merged into episodes at most ``gap_seconds`` apart, with their peaks."""
+    clean = materialize(clean.select(*LOG_POSITION, *READING_COLUMNS))
+    out = fit_and_label(clean, SENSOR_KEY, SENSOR_IDS, params)
+    return reports.alert_episodes(out.rows, gap_seconds)
+
+
 def anomaly_score(clean: DataFrame, params: ForestParams = SENSOR_FOREST) -> DataFrame:
     """Every clean reading's isolation score under its own device's forest."""
     clean = materialize(clean.select(*LOG_POSITION, *READING_COLUMNS))
