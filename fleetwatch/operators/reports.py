@@ -315,6 +315,29 @@ def alerts_by_care_team(
     )
 
 
+def device_drift(labelled: DataFrame) -> DataFrame:
+    """Per device and UTC month: anomaly rate and metric means beside the device's previous month.
+
+    The previous month is the device's latest earlier month with readings
+    (null for its first).  A sensor whose means wander or whose anomaly rate
+    climbs month over month is drifting.  The rows are aggregated per
+    (device, month) first, so the window only sees one row per month.
+    """
+    month = F.trunc(utc_date(F.col("event_time")), "month").alias("month")
+    aggs = [F.count(F.lit(1)).alias("readings"), F.count_if(F.col("is_anomaly")).alias("anomalies")]
+    aggs += [F.avg(m).alias(f"mean_{m}") for m in METRICS]
+    monthly = labelled.where(F.col("event_time").isNotNull()).groupBy("device_id", month).agg(*aggs)
+    monthly = monthly.withColumn("rate", F.col("anomalies") / F.col("readings"))
+    w = Window.partitionBy("device_id").orderBy("month")
+    cols = ["device_id", "month", "readings", "anomalies", "rate",
+            F.lag("month").over(w).alias("prev_month"),
+            F.lag("rate").over(w).alias("prev_rate"),
+            (F.col("rate") - F.lag("rate").over(w)).alias("rate_change")]
+    for m in METRICS:
+        cols += [F.col(f"mean_{m}"), (F.col(f"mean_{m}") - F.lag(f"mean_{m}").over(w)).alias(f"{m}_change")]
+    return monthly.select(*cols)
+
+
 def _peak(score: Column, micros: Column) -> Column:
     """Orders episodes' readings by score, then earliest time: the max is the peak."""
     return F.struct(score.alias("score"), (-micros).alias("neg_micros"))

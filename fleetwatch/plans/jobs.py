@@ -455,6 +455,11 @@ def anomaly_rate_by_firmware_job(spark, data_dir):
     return reports.anomaly_rate_by_firmware(detect_anomalies_job(spark, data_dir), _t(spark, data_dir, "device_registry"))
 
 
+def device_drift_job(spark, data_dir):
+    """Each device's monthly anomaly rate and metric means beside its previous month's."""
+    return reports.device_drift(detect_anomalies_job(spark, data_dir))
+
+
 def alert_episodes_job(spark, data_dir, gap_seconds: int = 3600):
     """Each device's flagged readings merged into episodes: one alert per event, with its peak."""
     return detection.alert_episodes(clean_readings(spark, data_dir), gap_seconds)
