@@ -72,7 +72,7 @@ class WordHasher:
 
     def _sums(self, data: np.ndarray) -> np.ndarray:
         if len(self.up) <= len(data):
-            n = max(len(data) + 1, SLICE_BYTES + 1)
+            n = max(len(data) + 1, 2 * len(self.up))
             self.up, self.down = powers(BASE, n), powers(pow(BASE, -1, 1 << 64), n)
         total = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self.values[data] * self.up[: len(data)], out=total[1:])
