@@ -234,7 +234,8 @@ def shingle_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
         links = spanning_links([sets[i] for i in held], percent) if held else []
         return pd.DataFrame([(ids[held[i]], ids[held[j]]) for i, j in links], columns=["a", "b"])
 
-    links = own.join(dealt, "id").groupBy("component", "low", "high").applyInPandas(search, "a long, b long")
+    # Candidates are a good part of all documents: they meet their texts by a shuffle at any size.
+    links = own.join(dealt.hint("merge"), "id").groupBy("component", "low", "high").applyInPandas(search, "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "leader")
     labelled = sketched.drop("values").join(found, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
     # A leader need not have the smallest id among the equal sets of its task.
