@@ -28,7 +28,7 @@ LENGTH = 50
 #: Bytes in the run that serves as an anchor.
 ANCHOR = 20
 #: Bytes of text whose anchors meet in one task.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 6 << 20
 #: Place of the byte position in a sliding minimum; the bits above are hash.
 POSITION_BITS = 30
 NO_ID = (1 << 63) - 1
@@ -129,7 +129,7 @@ def _sort_directly(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarr
 def repeated_strings(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """Starts of the strings that a piece with a smaller owner holds too; ``text`` is all pieces in a row."""
     ends = np.cumsum(sizes)
-    piece = np.repeat(np.arange(len(sizes)), sizes)
+    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     wanted = np.flatnonzero(np.arange(len(text)) + length <= ends[piece])
     padded = np.concatenate([text, np.zeros(length + 16, dtype=np.uint8)])
     order = sort_suffixes(padded, wanted, length)
