@@ -18,12 +18,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from fleetwatch.llm.text import WordHasher, text_slices, word_spans
+from fleetwatch.llm.text import ANY_KIND, BLANK, LOWER, WordHasher, text_slices, word_spans
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Token ids remembered for words already seen by a task.
 CACHED_IDS = 20_000_000
+#: Letters, digits and signs of ASCII never share a token. Apostrophes may, as in 's, and so may bars, as in
+#: special tokens, and bytes of other scripts.
+KINDS = np.where(BLANK, 0, 2).astype(np.uint8)
+KINDS[65:91] = KINDS[97:123] = 1
+KINDS[48:58] = 3
+KINDS[[39, 124]] = KINDS[128:] = ANY_KIND
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -31,7 +37,7 @@ PIECES = pa.schema([
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers whose tokens never span white space.
+    """Token ids of whole texts, for lower-casing tokenizers whose tokens never span white space or kinds of signs.
 
     Each distinct word is encoded once; texts are put together from the ids of their words.
     """
@@ -67,7 +73,9 @@ class WordTokenizer:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(column, 4 << 20):
-            starts, ends, first = word_spans(data, offsets)
+            if b"<|" not in data.tobytes():
+                data = LOWER[data]  # special tokens are told apart by case
+            starts, ends, first = word_spans(data, offsets, KINDS)
             place = self.learn(self.hasher.spans(data, starts, ends), data, starts, ends)
             size = self.size[place]
             total = np.concatenate([[0], np.cumsum(size)])

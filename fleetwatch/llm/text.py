@@ -14,6 +14,8 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: A kind of byte that belongs to the run on either side.
+ANY_KIND = 255
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -82,11 +84,14 @@ class WordHasher:
 def word_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = ~BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of each maximal run of bytes of one kind, and the first run of each text (and the end).
 
-    ``kinds`` gives the kind of each byte value; kind 0 separates runs. No run spans two texts.
+    ``kinds`` gives the kind of each byte value; kind 0 separates runs, and ANY_KIND joins its neighbours.
+    No run spans two texts.
     """
     kind = np.zeros(len(data) + 2, dtype=np.uint8)
     kind[1:-1] = kinds[data]
     change = kind[1:] != kind[:-1]
+    if (kinds == ANY_KIND).any():
+        change &= ((kind[1:] != ANY_KIND) & (kind[:-1] != ANY_KIND)) | (kind[1:] == 0) | (kind[:-1] == 0)
     change[offsets] = True
     starts = np.flatnonzero(change & (kind[1:] > 0))
     ends = np.flatnonzero(change & (kind[:-1] > 0))
