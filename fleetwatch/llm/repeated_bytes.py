@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.config import materialize
 from fleetwatch.llm.text import WordHasher, text_slices
 
 LENGTH = 50
@@ -144,6 +143,22 @@ def repeated_strings(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, le
     return np.sort(order[least < owner])
 
 
+def covered_pieces(text: np.ndarray, begin: np.ndarray, end: np.ndarray, ids: np.ndarray, hasher: WordHasher) -> np.ndarray:
+    """Which pieces another one with a smaller id equals, so that all their strings are repeated."""
+    piece = hasher.spans(text, begin, end)
+    order = np.lexsort((ids, piece))
+    covered = np.zeros(len(order), dtype=bool)
+    if len(order):
+        run = np.flatnonzero(np.concatenate([[True], piece[order][1:] != piece[order][:-1]]))
+        covered[order] = ids[order] > np.repeat(ids[order][run], np.diff(np.append(run, len(order))))
+    return covered
+
+
+def _gather(text: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of all pieces in a row."""
+    return text[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+
 def _split(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, with the bytes of its values in every column."""
     order = np.argsort(bucket, kind="stable")
@@ -199,7 +214,7 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     """(key, starts): for each row with shared anchors, starts of the strings that a smaller id holds too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, codec = WordHasher(), pa.Codec("zstd", 3)
         for batch in batches:
             keys, ids, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
             for row, data, offsets in text_slices(batch.column(2)):
@@ -217,12 +232,7 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                 begin, end, value, text = begin[held], end[held], value[held], text[held]
                 key, doc, at = keys[row + text], ids[row + text], begin - offsets[text]
                 # Of equal pieces in this slice, only that with the smallest id has to look further.
-                piece = hasher.spans(data, begin, end)
-                order = np.lexsort((doc, piece))
-                same = np.concatenate([[False], piece[order][1:] == piece[order][:-1]]) if len(order) else held[:0]
-                lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(order)))) if len(order) else order
-                covered = np.zeros(len(order), dtype=bool)
-                covered[order] = same & (doc[order] > doc[order][lead])
+                covered = covered_pieces(data, begin, end, doc, hasher)
                 for chosen, known in ((np.flatnonzero(~covered), 0), (np.flatnonzero(covered), 1)):
                     if not len(chosen):
                         continue
@@ -232,21 +242,25 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                     size = end - begin
                     out = {"bucket": there, "known": np.full(len(there), known, dtype=np.int32), "pieces": [], "sizes": [], "keys": [], "ids": [], "at": []}
                     for part in np.split(chosen, cuts[1:]):
-                        spread = np.repeat(begin[part] - (np.cumsum(size[part]) - size[part]), size[part]) + np.arange(size[part].sum())
-                        out["pieces"].append(b"" if known else data[spread].tobytes())
+                        out["pieces"].append(b"" if known else codec.compress(_gather(data, begin[part], size[part]).tobytes(), asbytes=True))
                         for name, values in (("sizes", size.astype("<i4")), ("keys", key), ("ids", doc), ("at", at.astype(np.int64))):
                             out[name].append(values[part].tobytes())
                     yield pa.RecordBatch.from_pydict(out)
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         join = lambda rows, name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
-        keys, starts, ends = [], [], []
+        keys, starts, ends, codec = [], [], [], pa.Codec("zstd")
         for known, part in pdf.groupby("known"):
             size, key, at = join(part, "sizes", "<i4").astype(np.int64), join(part, "keys", np.int64), join(part, "at", np.int64)
             if known:
                 keys, starts, ends = [*keys, key], [*starts, at], [*ends, at + size]
                 continue
-            found = repeated_strings(join(part, "pieces", np.uint8), size, join(part, "ids", np.int64), length)
+            texts = [codec.decompress(x, int(np.frombuffer(n, dtype="<i4").sum()), asbytes=True) for x, n in zip(part["pieces"], part["sizes"])]
+            text, ids, before = np.frombuffer(b"".join(texts), dtype=np.uint8), join(part, "ids", np.int64), np.cumsum(size) - size
+            covered = covered_pieces(text, before, before + size, ids, WordHasher())
+            keys, starts, ends = [*keys, key[covered]], [*starts, at[covered]], [*ends, (at + size)[covered]]
+            text, size, key, at, ids = _gather(text, before[~covered], size[~covered]), size[~covered], key[~covered], at[~covered], ids[~covered]
+            found = repeated_strings(text, size, ids, length)
             before = np.cumsum(size) - size
             piece = np.searchsorted(before, found, side="right") - 1
             begin = at[piece] + found - before[piece]
@@ -271,10 +285,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
     ``kept_sha256`` (lower-case hex). Null texts are empty. Rows with equal ids don't count as smaller than each
     other; a null id is larger than all. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "key": F.xxhash64("doc_id", "text")})
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("key", F.xxhash64("id", "text"))
     buckets = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES))
-    spans = materialize(repeated_spans(rows.join(shared_anchors(rows, length, buckets), "key"), length, buckets), "spans")
+    # Both joins are part of one plan and need the same columns, so the texts are shuffled once.
+    spans = repeated_spans(rows.join(shared_anchors(rows, length, buckets).hint("merge"), "key"), length, buckets).hint("merge")
 
     def strip(texts: pa.Array, spans: pa.Array) -> pa.Array:
         removed, runs, kept, digests = [], [], [], []
@@ -298,5 +313,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
         )
 
     stripped = F.arrow_udf(strip, "n_removed long, n_spans long, kept binary, kept_sha256 string")
-    found = rows.join(spans, "key", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), stripped("text", "spans").alias("out"))
+    doc_id = F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")
+    found = rows.join(spans, "key", "left").select(doc_id, F.octet_length("text").cast("long").alias("n_bytes"), stripped("text", "spans").alias("out"))
     return found.select("doc_id", "n_bytes", "out.*")
