@@ -167,6 +167,28 @@ def _split(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"bucket": pa.array(there.astype(np.int64)), **{k: pa.array(v, pa.binary()) for k, v in parts.items()}})
 
 
+def _for_owners(owner: np.ndarray, entries: np.ndarray, parts: int) -> pd.DataFrame:
+    """Entries dealt by their owners' keys: one row for each part, not for each owner."""
+    part = owner.view(np.uint64) % np.uint64(parts)
+    order = np.lexsort((owner, part))
+    there, at = np.unique(part[order], return_index=True)
+    cut = lambda x: [y.tobytes() for y in np.split(x[order], at[1:])] if len(there) else []
+    return pd.DataFrame({"part": there.astype(np.int64), "owners": cut(owner), "entries": cut(entries)})
+
+
+def _by_owner(dealt: DataFrame, kind: str, width: int) -> DataFrame:
+    """(key, entries): all entries of each owner, as bytes of ``width`` values."""
+
+    def gather(pdf: pd.DataFrame) -> pd.DataFrame:
+        owner = np.frombuffer(b"".join(pdf["owners"]), dtype=np.int64)
+        entries = np.frombuffer(b"".join(pdf["entries"]), dtype=kind).reshape(-1, width)
+        order = np.argsort(owner, kind="stable")
+        key, at = np.unique(owner[order], return_index=True)
+        return pd.DataFrame({"key": key, "entries": [x.tobytes() for x in np.split(entries[order], at[1:])] if len(key) else []})
+
+    return dealt.groupBy("part").applyInPandas(gather, "key long, entries binary")
+
+
 def shared_anchors(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     """(key, anchors): for each row, the anchors it has in common with another row."""
 
@@ -201,13 +223,11 @@ def shared_anchors(rows: DataFrame, length: int, buckets: int) -> DataFrame:
             run = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
             many = np.repeat(np.minimum.reduceat(owner, run) != np.maximum.reduceat(owner, run), np.diff(np.append(run, len(value))))
             value, owner = value[many | np.isin(value, value_known)], owner[many | np.isin(value, value_known)]
-        value, owner = np.concatenate([value, value_known]), np.concatenate([owner, owner_known])
-        order = np.argsort(owner, kind="stable")
-        key, at = np.unique(owner[order], return_index=True)
-        return pd.DataFrame({"key": key, "anchors": [np.unique(x).tobytes() for x in np.split(value[order], at[1:])] if len(key) else []})
+        return _for_owners(np.concatenate([owner, owner_known]), np.concatenate([value, value_known]), buckets)
 
     dealt = rows.select("key", "text").mapInArrow(deal, "bucket long, anchors binary, owners binary, known int")
-    return dealt.groupBy("bucket").applyInPandas(share, "key long, anchors binary").groupBy("key").agg(F.collect_list("anchors").alias("anchors"))
+    found = dealt.groupBy("bucket").applyInPandas(share, "part long, owners binary, entries binary")
+    return _by_owner(found, "<u4", 1).withColumnRenamed("entries", "anchors")
 
 
 def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -227,7 +247,7 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                 text = np.searchsorted(offsets, begin, side="right") - 1
                 held = np.zeros(len(first), dtype=bool)
                 for own, a, b in zip(range(len(offsets) - 1), np.searchsorted(text, np.arange(len(offsets) - 1)), np.searchsorted(text, np.arange(1, len(offsets)))):
-                    known = np.concatenate([np.frombuffer(x, dtype="<u4") for x in shared[row + own].as_py()])
+                    known = np.frombuffer(shared[row + own].as_buffer(), dtype="<u4")
                     held[a:b] = np.isin((value[a:b] >> np.uint64(32)).astype(np.uint32), known)
                 begin, end, value, text = begin[held], end[held], value[held], text[held]
                 key, doc, at = keys[row + text], ids[row + text], begin - offsets[text]
@@ -268,13 +288,12 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
             last = np.append(edge[1:], True) if len(found) else edge
             keys, starts, ends = [*keys, key[piece[edge]]], [*starts, begin[edge]], [*ends, begin[last] + length]
         key, spans = np.concatenate(keys), np.stack([np.concatenate(starts), np.concatenate(ends)], axis=1)
-        order = np.argsort(key, kind="stable")
-        own, cuts = np.unique(key[order], return_index=True)
-        return pd.DataFrame({"key": own, "spans": [x.astype("<i8").tobytes() for x in np.split(spans[order], cuts[1:])] if len(own) else []})
+        return _for_owners(key, spans, buckets)
 
     schema = "bucket long, known int, pieces binary, sizes binary, keys binary, ids binary, at binary"
     dealt = rows.select("key", "id", "text", "anchors").mapInArrow(cut, schema)
-    return dealt.groupBy("bucket").applyInPandas(search, "key long, spans binary").groupBy("key").agg(F.collect_list("spans").alias("spans"))
+    found = dealt.groupBy("bucket").applyInPandas(search, "part long, owners binary, entries binary")
+    return _by_owner(found, "<i8", 2).withColumnRenamed("entries", "spans")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -297,10 +316,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
             for k in range(len(offsets) - 1):
                 own = data[offsets[k] : offsets[k + 1]]
                 edges = np.zeros(len(own) + 1, dtype=np.int32)
-                for blob in spans[row + k].as_py() or ():
-                    start, end = np.frombuffer(blob, dtype="<i8").reshape(-1, 2).T
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, end, -1)
+                start, end = np.frombuffer(spans[row + k].as_py() or b"", dtype="<i8").reshape(-1, 2).T
+                np.add.at(edges, start, 1)
+                np.add.at(edges, end, -1)
                 gone = np.cumsum(edges) > 0
                 runs.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()))
                 left = own[~gone[:-1]].tobytes()
