@@ -34,8 +34,12 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def at_least(self, counts: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(self.thresholds - (np.log1p(counts) @ self.weights)[:, None]))
+    def at_least(self, column: pa.Array) -> np.ndarray:
+        text, place = find_words(column, self.words)
+        found, count = np.unique(text * max(1, len(self.words)) + place, return_counts=True)
+        text, place = np.divmod(found, max(1, len(self.words)))
+        total = np.bincount(text, np.log1p(count) * self.weights[place], len(column))
+        return 1 / (1 + np.exp(self.thresholds - total[:, None]))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -44,19 +48,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tu
     return hasher.spans(data, starts, ends), first
 
 
-def count_words(column: pa.Array, words: np.ndarray) -> np.ndarray:
-    """How often each text holds each of the given words, whatever their case."""
-    out, hasher = np.zeros((len(column), len(words))), WordHasher()
+def find_words(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, place in ``words``) for each occurrence of the given words, whatever their case, in text order."""
+    texts, places, hasher = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], WordHasher()
     maybe = np.zeros(1 << 16, dtype=bool)
     maybe[words & np.uint64(0xFFFF)] = True
-    for row, data, offsets in text_slices(column):
+    for row, data, offsets in text_slices(column) if len(words) else ():
         hashes, first = word_hashes(data, offsets, hasher)
         at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
         place = np.searchsorted(words, hashes[at])
         place[place == len(words)] = 0
-        same = words[place] == hashes[at] if len(words) else np.zeros(0, dtype=bool)
-        np.add.at(out, (row + np.searchsorted(first, at[same], side="right") - 1, place[same]), 1)
-    return out
+        same = words[place] == hashes[at]
+        texts.append(row + np.searchsorted(first, at[same], side="right") - 1)
+        places.append(place[same])
+    return np.concatenate(texts), np.concatenate(places)
 
 
 def telling_words(sample: DataFrame, most: int) -> np.ndarray:
@@ -80,12 +85,12 @@ def telling_words(sample: DataFrame, most: int) -> np.ndarray:
     return np.sort(np.array([r.word for r in rows.orderBy(F.desc("ratio"), "word").limit(most).collect()], dtype=np.int64).view(np.uint64))
 
 
-def fit_thresholds(counts: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds of the cumulative-link model, by gradient ascent on the likelihood."""
-    top = int(grades.max(initial=0)) or 1
-    x, weight = np.unique(np.column_stack([np.log1p(counts), grades]), axis=0, return_counts=True)
-    x, y = x[:, :-1], x[:, -1].astype(int)
-    weight = weight / weight.sum()
+def fit_thresholds(counts: np.ndarray, y: np.ndarray, weight: np.ndarray, top: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds of the cumulative-link model, by gradient ascent on the likelihood.
+
+    Rows of word ``counts`` have grade ``y``, from 0 to ``top``, and stand for ``weight`` documents each.
+    """
+    x, weight = np.log1p(counts), weight / weight.sum()
     # The first threshold and the logarithms of the steps to the next ones keep the order.
     free = np.concatenate([np.zeros(x.shape[1]), [2.0], np.full(top - 1, -0.5)])
     mean, square = np.zeros_like(free), np.zeros_like(free)
@@ -114,27 +119,33 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     """
     sample = materialize(labelled_sample(docs, labels, label_col, most_docs, id_col, text_col), "labelled")
     words = telling_words(sample, most_words)
-    counted = F.arrow_udf(lambda texts: _lists(count_words(texts, words)), "array<double>")
-    rows = sample.select("label", counted("text").alias("counts")).toArrow()
-    label = np.array(rows["label"].to_pylist(), dtype=int)
-    if not label.any() or not len(words):
+
+    @F.arrow_udf("array<int>")
+    def places(texts: pa.Array) -> pa.Array:
+        text, place = find_words(texts, words)
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(place, pa.int32()))
+
+    # Only what the few documents with such words hold comes to the driver; the others are counted.
+    found = materialize(sample.select("label", places("text").alias("places")), "places")
+    rows = found.where(F.size("places") > 0).toArrow()
+    without = {r.label: r.n for r in found.where(F.size("places") == 0).groupBy("label").agg(F.count("*").alias("n")).collect()}
+    label = rows["label"].to_numpy()
+    if not (label == 1).any():
         return SeverityModel(words[:0], np.zeros(0), np.full(grades, 30.0))
-    counts = np.array(rows["counts"].to_pylist())
+    counts = np.stack([np.bincount(x, minlength=len(words)) for x in rows["places"].to_pylist()] + [np.zeros(len(words), dtype=int)] * 2)
     held = counts.sum(axis=1)
-    cuts = np.quantile(held[label == 1], np.arange(1, grades) / grades)
+    label = np.append(label, [0, 1])
+    cuts = np.quantile(held[:-2][label[:-2] == 1], np.arange(1, grades) / grades)
     grade = np.where(label == 1, 1 + np.searchsorted(cuts, held, side="left"), 0)
-    return SeverityModel(words, *fit_thresholds(counts, grade))
-
-
-def _lists(values: np.ndarray) -> pa.Array:
-    return pa.array(list(values), pa.list_(pa.float64()))
+    weight = np.append(np.ones(len(rows)), [without.get(0, 0), without.get(1, 0)])
+    return SeverityModel(words, *fit_thresholds(counts, grade, weight, grades))
 
 
 def grade_chances(model: SeverityModel, text: Column) -> Column:
     """The chances that a text's grade is at least 1, 2, ..."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return _lists(model.at_least(count_words(texts, model.words)))
+        return pa.array(list(model.at_least(texts)), pa.list_(pa.float64()))
 
     return F.arrow_udf(score, "array<double>")(text)
 
