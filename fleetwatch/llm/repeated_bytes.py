@@ -263,7 +263,7 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
                     out = {"bucket": there, "known": np.full(len(there), known, dtype=np.int32), "pieces": [], "sizes": [], "keys": [], "ids": [], "at": []}
                     for part in np.split(chosen, cuts[1:]):
                         out["pieces"].append(b"" if known else codec.compress(_gather(data, begin[part], size[part]).tobytes(), asbytes=True))
-                        for name, values in (("sizes", size.astype("<i4")), ("keys", key), ("ids", doc), ("at", at.astype(np.int64))):
+                        for name, values in (("sizes", size.astype("<u2")), ("keys", key), ("ids", doc), ("at", at.astype("<i4"))):
                             out[name].append(values[part].tobytes())
                     yield pa.RecordBatch.from_pydict(out)
 
@@ -271,11 +271,11 @@ def repeated_spans(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         join = lambda rows, name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
         keys, starts, ends, codec = [], [], [], pa.Codec("zstd")
         for known, part in pdf.groupby("known"):
-            size, key, at = join(part, "sizes", "<i4").astype(np.int64), join(part, "keys", np.int64), join(part, "at", np.int64)
+            size, key, at = join(part, "sizes", "<u2").astype(np.int64), join(part, "keys", np.int64), join(part, "at", "<i4").astype(np.int64)
             if known:
                 keys, starts, ends = [*keys, key], [*starts, at], [*ends, at + size]
                 continue
-            texts = [codec.decompress(x, int(np.frombuffer(n, dtype="<i4").sum()), asbytes=True) for x, n in zip(part["pieces"], part["sizes"])]
+            texts = [codec.decompress(x, int(np.frombuffer(n, dtype="<u2").sum()), asbytes=True) for x, n in zip(part["pieces"], part["sizes"])]
             text, ids, before = np.frombuffer(b"".join(texts), dtype=np.uint8), join(part, "ids", np.int64), np.cumsum(size) - size
             covered = covered_pieces(text, before, before + size, ids, WordHasher())
             keys, starts, ends = [*keys, key[covered]], [*starts, at[covered]], [*ends, (at + size)[covered]]
