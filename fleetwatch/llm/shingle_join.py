@@ -28,8 +28,8 @@ PERCENT = 80
 #: Ratio of the largest to the smallest set in one size band.
 BAND = 1.3
 #: Group values compared in one task, and documents of one cluster in one search.
-BUCKET_VALUES = 2_000_000
-SEARCH_DOCS = 8_000
+BUCKET_VALUES = 1_000_000
+SEARCH_DOCS = 4_000
 DIMENSIONS = 64
 FANOUT = 32
 
@@ -43,7 +43,7 @@ class Shingler:
 
     def sets(self, column: pa.Array) -> Iterator[np.ndarray]:
         """One set for each text; A-Z is lower-cased. A text of fewer words is one shingle; without words, none."""
-        for _, data, offsets in text_slices(column):
+        for _, data, offsets in text_slices(column, 1 << 20):
             data = LOWER[data]
             starts, ends, first = word_spans(data, offsets)
             words = self.hasher.spans(data, starts, ends)
