@@ -15,14 +15,13 @@ METRICS = ("temperature", "humidity", "pressure")
 READING_FIELDS = ("device_id", "timestamp") + METRICS
 
 _BAD = "__unparsed_record__"
+# The message is parsed inside an object that ends with a field of its own: the
+# end is reached only if the message is one whole JSON value.
 TYPED_SCHEMA = (
-    "device_id INT, timestamp BIGINT, temperature DOUBLE, humidity DOUBLE, "
-    f"pressure DOUBLE, {_BAD} STRING"
+    "message STRUCT<device_id: INT, timestamp: BIGINT, temperature: DOUBLE, humidity: DOUBLE, pressure: DOUBLE>, "
+    f"end__ INT, {_BAD} STRING"
 )
-# Every JSON value converts to STRING, so this parse fails only when the text
-# is not a well-formed JSON object.
-_SHAPE_SCHEMA = f"device_id STRING, {_BAD} STRING"
-_OPTS = {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE"}
+_OPTS = {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 MIN_EPOCH_SECONDS = -62135596800
@@ -40,7 +39,7 @@ def parse_value(value: Column) -> tuple[Column, Column]:
     parses each message once instead of once per field that reads it.
     """
     text = value.cast("string")
-    return text, F.from_json(text, TYPED_SCHEMA, _OPTS)
+    return text, F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"end__":1}')), TYPED_SCHEMA, _OPTS)
 
 
 def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Column]:
@@ -52,12 +51,9 @@ def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Colum
     of another kind) and ``is_corrupt``.
     """
     empty = value.isNull() | (F.length(value) == 0)
-    typed_failed = typed.isNull() | typed[_BAD].isNotNull()
-    shape = F.from_json(text, _SHAPE_SCHEMA, _OPTS)
-    # The second parse runs only on the rare rows the first one rejected.
-    is_object = ~empty & F.when(
-        typed_failed, shape.isNotNull() & shape[_BAD].isNull()
-    ).otherwise(F.lit(True))
+    is_object = ~empty & F.coalesce(typed["message"].isNotNull() & (typed["end__"] == 1), F.lit(False))
+    typed_failed = typed[_BAD].isNotNull()
+    typed = typed["message"]
 
     metrics = {}
     quoted_special = F.lit(False)

@@ -50,8 +50,8 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Every distinct retained message as typed reading fields and a corrupt flag."""
-    decoded = with_decoded(distinct_positions(messages))
-    return decoded.select(*LOG_POSITION, "broker_time", *READING_COLUMNS, "is_corrupt")
+    # Copies decode alike, so they are removed after the message text is no longer needed.
+    return distinct_positions(with_decoded(messages).select(*LOG_POSITION, "broker_time", *READING_COLUMNS, "is_corrupt"))
 
 
 def event_times(messages: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def event_times(messages: DataFrame) -> DataFrame:
     Seconds outside the years 1 to 9999 give a null event time rather than a
     failed or wrapped conversion.
     """
-    decoded = with_decoded(distinct_positions(messages))
-    return decoded.select(*LOG_POSITION, "device_id", F.col("epoch_seconds").alias("timestamp"), "event_time")
+    decoded = with_decoded(messages)
+    return distinct_positions(decoded.select(*LOG_POSITION, "device_id", F.col("epoch_seconds").alias("timestamp"), "event_time"))
 
 
 def project_features(readings: DataFrame, key: str = "device_id", features=METRICS) -> DataFrame:
@@ -90,12 +90,8 @@ def quarantine_reason(value_col: str = "value"):
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become usable readings, value kept byte for byte."""
-    decoded = with_decoded(distinct_positions(messages))
-    return (
-        decoded.withColumn("reason", quarantine_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*LOG_POSITION, "value", "broker_time", "reason")
-    )
+    bad = with_decoded(messages).withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+    return distinct_positions(bad.select(*LOG_POSITION, "value", "broker_time", "reason"))
 
 
 def usable_readings(messages: DataFrame) -> DataFrame:

@@ -29,11 +29,13 @@ def per_device_apply(
     key: str,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str | None = None,
-    rows_per_group: int | None = 1_000_000,
+    rows_per_group: int | None = None,
     id_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Call ``fn`` on each device's rows (in bounded groups) and gather the results.
+    """Call ``fn`` on all rows of each device and gather the results.
 
+    A function that treats each row by itself may be given ``rows_per_group``: devices with more
+    rows than that are then split, so that none has to fit in one task.
     ``fn`` may carry ``fn.schema`` instead of an explicit ``schema``.
     Timestamps reach ``fn`` as pandas timestamps.
     """

@@ -164,7 +164,8 @@ def predict_with_models(
     n_keys = counts.count()
     if models is None:
         return rows.withColumn("is_anomaly", F.lit(None).cast("boolean"))
-    models = materialize(models)
+    # Only the models of the devices at hand are copied, so their number is that of ``counts``.
+    models = materialize(models.join(counts.select(key), key, "left_semi"))
     scored = score_rows(rows, models, key, id_cols, params, counts)
     labelled = join_per_key(scored, models.select(key, "threshold"), key, n_keys, "left")
     return labelled.withColumn("is_anomaly", F.col("score") > F.col("threshold")).select(

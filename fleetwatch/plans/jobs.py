@@ -378,20 +378,25 @@ def retrain_from_history_job(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     return detection.retrain_report(history.select(*LOG_POSITION, *READING_COLUMNS), scratch_path(spark, "models"))
 
 
-def offline_training_job(spark, data_dir, group: str = "trainer", topic: str = "iot-data", cap: int = 10000):
-    """Replay from the trainer's commits, cap, split, fit, store models, commit consumed offsets."""
+def offline_training_job(spark, data_dir, group: str = "trainer", topic: str = "iot-data", cap: int = 10000, commits_path: str | None = None):
+    """Replay from the trainer's commits, cap, split, fit, store models, commit what was trained on.
+
+    The commits are appended to ``commits_path`` (default: beside the models).
+    """
     folder = scratch_path(spark, "trainer")
     replayed = materialize(replay_source(_t(spark, data_dir, "sensor_messages"), _t(spark, data_dir, "consumer_commits"), group, topic))
-    capped = materialize(training_cap(dedupe_readings(replayed), cap).select(*LOG_POSITION, *READING_COLUMNS))
+    readings = materialize(dedupe_readings(replayed))
+    capped = materialize(training_cap(readings, cap).select(*LOG_POSITION, *READING_COLUMNS))
     report = detection.retrain_report(capped, f"{folder}/models")
-    consumed_offsets(replayed, group, topic).write.mode("append").parquet(f"{folder}/commits")
+    unused = readings.join(capped.select(*LOG_POSITION), LOG_POSITION, "left_anti")
+    consumed_offsets(replayed, group, topic, unused).write.mode("append").parquet(commits_path or f"{folder}/commits")
     return report
 
 
 def per_device_apply_job(spark, data_dir):
     """A per-device pandas function (dew point per reading) applied to every device's readings."""
     rows = clean_readings(spark, data_dir).select(*LOG_POSITION, "device_id", "temperature", "humidity")
-    return per_device_apply(rows, "device_id", reading_dew_point, id_cols=list(LOG_POSITION))
+    return per_device_apply(rows, "device_id", reading_dew_point, rows_per_group=1_000_000, id_cols=list(LOG_POSITION))
 
 
 def detect_vital_anomalies_job(spark, data_dir):
@@ -479,7 +484,10 @@ def user_anomaly_lookup_job(spark, data_dir, user_id: int | None = None):
     if user_id is None:
         user_id = registry.agg(F.min("user_id")).first()[0]
     users = spark.range(1).select(F.lit(user_id).cast("bigint").alias("user_id"))
-    return reports.user_anomaly_lookup(detect_anomalies_job(spark, data_dir), registry, users)
+    # A device's labels depend on its own readings only, so no other device is fitted.
+    own = registry.where(F.col("user_id") == user_id).select(F.col("device_id").cast("int").alias("device_id")).distinct()
+    labelled = detection.detect_anomalies(clean_readings(spark, data_dir).join(own, "device_id", "left_semi"))
+    return reports.user_anomaly_lookup(labelled, registry, users)
 
 
 def distinct_devices_job(spark, data_dir):

@@ -38,24 +38,28 @@ def replay_source(
     if mode not in ("committed", "earliest"):
         raise ValueError("mode must be 'committed' or 'earliest'")
     on_topic = messages.where(F.col("topic") == F.lit(topic)).select(*MESSAGE_COLUMNS)
-    distinct = on_topic.dropDuplicates(LOG_POSITION)
     if mode == "earliest":
-        return distinct
+        return on_topic.dropDuplicates(LOG_POSITION)
     starts = (
         latest_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
         .select("kafka_partition", F.col("committed_offset").alias("_start"))
     )
-    bounded = distinct.join(F.broadcast(starts), "kafka_partition", "left")
+    bounded = on_topic.join(F.broadcast(starts), "kafka_partition", "left")
     return bounded.where(
         F.col("_start").isNull() | (F.col("log_offset") >= F.col("_start"))
-    ).select(*MESSAGE_COLUMNS)
+    ).select(*MESSAGE_COLUMNS).dropDuplicates(LOG_POSITION)
 
 
-def consumed_offsets(replayed: DataFrame, group: str, topic: str) -> DataFrame:
-    """The commit a consumer makes after reading ``replayed``: next offset per partition."""
-    return replayed.groupBy("kafka_partition").agg(
-        (F.max("log_offset") + 1).alias("committed_offset")
-    ).select(
+def consumed_offsets(replayed: DataFrame, group: str, topic: str, unused: DataFrame | None = None) -> DataFrame:
+    """The commit a consumer makes after reading ``replayed``: next offset per partition.
+
+    With ``unused`` messages, a partition is committed up to its first one, so the next run starts there.
+    """
+    ends = replayed.groupBy("kafka_partition").agg((F.max("log_offset") + 1).alias("committed_offset"))
+    if unused is not None:
+        left = unused.groupBy("kafka_partition").agg(F.min("log_offset").alias("_left"))
+        ends = ends.join(left, "kafka_partition", "left").withColumn("committed_offset", F.coalesce("_left", "committed_offset"))
+    return ends.select(
         F.lit(group).alias("group_id"),
         F.lit(topic).alias("topic"),
         "kafka_partition",

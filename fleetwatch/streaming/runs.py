@@ -24,11 +24,13 @@ from fleetwatch.operators.vitals import VITAL_COLUMNS, keyed, latest_per_key, un
 from fleetwatch.plans import detection
 from fleetwatch.plans.jobs import DEFAULT_CUT, _train_part, clean_readings
 from fleetwatch.functions.readings import usable
-from fleetwatch.sources.log import MESSAGE_COLUMNS, stream_source
+from fleetwatch.sources.log import MESSAGE_COLUMNS, MESSAGE_SCHEMA, stream_source
 from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming.ingest import SensorIngest, run_available
 from fleetwatch.streaming.tables import BatchTable
 
+#: Landed files that one micro-batch takes, at most.
+FILES_PER_BATCH = 64
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -52,7 +54,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     static = read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(static.schema)
+    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     files = static.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
         return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(data_dir)
@@ -68,24 +70,37 @@ def _ingest(spark: SparkSession, data_dir: str, root: str, steps=()) -> SensorIn
 # ---------------------------------------------------------------- log and history
 
 
-def stream_source_run(spark, data_dir, topic: str = "iot-data", watermark: str = "1 day"):
-    """The topic as a stream, each log position once, into a checkpointed file sink.
+class TopicMessages:
+    """A topic's messages, each log position once, however late or often it is delivered.
 
-    Landing replays repeat the whole record, broker time included: within the
-    watermark the deduplication state drops them, after it they are late.
+    Replays repeat the whole record, broker time included, so only the stored messages of a batch's
+    broker dates are looked at.
     """
+
+    def __init__(self, root: str, topic: str = "iot-data"):
+        schema = T.StructType.fromDDL(f"{MESSAGE_SCHEMA}, broker_date DATE")
+        self.messages = BatchTable(f"{root}/messages", schema, ["broker_date"])
+        self.topic = topic
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.messages.is_committed(spark, batch_id):
+            return
+        new = stream_source(batch, self.topic).withColumn("broker_date", utc_date(F.col("broker_time")))
+        dates = [r[0] for r in new.select("broker_date").distinct().collect()]
+        stored = self.messages.read(spark).where(F.col("broker_date").isin(dates)).select(*LOG_POSITION)
+        self.messages.write(new.join(stored, LOG_POSITION, "left_anti"), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.messages.read(spark).select(*MESSAGE_COLUMNS)
+
+
+def stream_source_run(spark, data_dir, topic: str = "iot-data"):
+    """The topic as a stream, each log position once, into a checkpointed table."""
     root = scratch_path(spark, "stream_source")
-    messages = _stream(spark, data_dir, "sensor_messages").withWatermark("broker_time", watermark)
-    deduped = stream_source(messages, topic)
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{root}/messages")
-        .option("checkpointLocation", f"{root}/checkpoints/source")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/messages").select(*MESSAGE_COLUMNS)
+    source = TopicMessages(root, topic)
+    run_available(_stream(spark, data_dir, "sensor_messages"), f"{root}/checkpoints/source", source.process)
+    return source.read(spark)
 
 
 def incremental_ingest_run(spark, data_dir):
@@ -121,9 +136,6 @@ class AlertStep:
         self.cut = cut
 
     def __call__(self, fresh: DataFrame, batch_id: int) -> None:
-        spark = fresh.sparkSession
-        if self.alerts.is_committed(spark, batch_id):
-            return
         rows = fresh.select(*LOG_POSITION, *READING_COLUMNS)
         if self.cut is not None:
             rows = rows.where(F.col("event_time") >= F.lit(self.cut).cast("timestamp"))
@@ -140,9 +152,6 @@ class RefitStep:
         self.alerts = BatchTable(f"{root}/alerts", ALERT_SCHEMA)
 
     def __call__(self, fresh: DataFrame, batch_id: int) -> None:
-        spark = fresh.sparkSession
-        if self.alerts.is_committed(spark, batch_id):
-            return
         labelled = detection.detect_anomalies(fresh)
         flagged = labelled.where(F.col("is_anomaly")).drop("is_anomaly")
         self.alerts.write(flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
@@ -176,8 +185,8 @@ def _scoring_run(spark, data_dir, name):
     before = clean.where(F.col("event_time") < F.lit(DEFAULT_CUT).cast("timestamp"))
     detection.fit_device_models(_train_part(before), model_root).count()
     step = AlertStep(root, model_root, DEFAULT_CUT)
-    _ingest(spark, data_dir, root, [step])
-    return step.alerts.read(spark)
+    ingest = _ingest(spark, data_dir, root, [step])
+    return ingest.of_stored_copies(step.alerts.read(spark))
 
 
 def stream_score_run(spark, data_dir):

@@ -32,6 +32,11 @@ ODD_VALUES = [
     b'{"device_id": 7, "timestamp": 17040',
     b'[{"device_id": 7}]',
     b"42",
+    # Made up for the test: nearly JSON, but not one JSON object.
+    b"{'device_id': 7, 'timestamp': 1704067200, 'temperature': 1.0, 'humidity': 2.0, 'pressure': 3.0}",
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0} trailing',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0}{"humidity": 2.0, "pressure": 3.0}',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0}}',
     b"",
     None,
     '{"device_id": 9, "timestamp": 1704067200, "site": "Zürich", "temperature": 1, "humidity": 2, "pressure": 3}'.encode(),
