@@ -1,7 +1,9 @@
 """Near duplicates by the Jaccard similarity of word shingles, with no link lost.
 
 1. Shingles are hashed into groups. Two linked documents differ in few shingles, so with more groups
-   than that at least one group is equal in both; documents that share an equal group are candidates.
+   than that, several groups are equal in both. Each document sets aside that many less one of its
+   groups, those that most documents share; candidates share one of the others. Passages that many
+   documents quote thus don't tie them together.
 2. Candidates that hang together form a cluster. In each, the numbers of shingles per group are points
    in a packed R-tree; the summed minima of two points or boxes bound the overlap of what they hold.
 3. Pairs that pass the bound are verified on the shingles themselves.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.config import materialize
@@ -32,6 +34,8 @@ BUCKET_VALUES = 1_000_000
 SEARCH_DOCS = 4_000
 DIMENSIONS = 64
 FANOUT = 32
+#: More than there are size bands.
+MOST_BANDS = 128
 
 
 class Shingler:
@@ -61,66 +65,76 @@ class Shingler:
 
 
 def size_bands(percent: int) -> list[tuple[int, int, int, int]]:
-    """(smallest size, largest size, most differing shingles, groups) for each band of the smaller document."""
+    """(smallest size, largest size, groups, groups to set aside) for each band of the smaller document.
+
+    Linked documents of a band have at least one more equal group than they may set aside.
+    """
     out, low = [], 1
     while low < 1 << 31:
         top = max(low, math.ceil(low * BAND) - 1)
         differ = (100 - percent) * top // percent
-        out.append((low, top * 100 // percent, differ, differ + 1 + differ // 8))
+        spare = (differ + 1) // 2
+        out.append((low, top * 100 // percent, differ + 1 + spare, spare))
         low = top + 1
     return out
 
 
-def group_values(own: np.ndarray, bands: list[tuple[int, int, int, int]], first: np.ndarray) -> np.ndarray:
-    """One value for each group that another document must share to be linked.
+def group_values(own: np.ndarray, bands: list[tuple[int, int, int, int]], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each group, and for each its band and how many groups the document may still set aside there.
 
-    Groups are ranges of the hash. In each band that the document can meet partners in, at least
-    (groups - differing shingles) groups are equal in both. Empty groups are equal in many documents, so
-    they count only where a document has so many that there might be no other.
+    Groups are ranges of the hash, for each band that the document can meet partners in. Empty groups
+    are equal in most documents, so they are the first to be set aside, unless there are too many.
     """
-    out = []
+    values, spares = [], []
     band = int(np.searchsorted(first, len(own), side="right")) - 1
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(own ^ np.uint64(BASE)), dtype=np.uint64)])
     while band >= 0 and len(own) <= bands[band][1]:
-        _, _, differ, groups = bands[band]
+        _, _, groups, spare = bands[band]
         edges = np.searchsorted(own, np.arange(1, groups, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // groups))
         edges = np.concatenate([[0], edges, [len(own)]])
         filled = edges[1:] > edges[:-1]
-        if groups - filled.sum() >= groups - differ:
-            filled[:] = True
+        spare -= groups - int(filled.sum())
+        if spare < 0:
+            filled[:], spare = True, 0
         place = np.arange(groups, dtype=np.uint64) + np.uint64(band << 32)
-        out.append(mix(total[edges[1:]] - total[edges[:-1]] + mix(place + np.uint64(1)))[filled])
+        values.append(mix(total[edges[1:]] - total[edges[:-1]] + mix(place + np.uint64(1)))[filled])
+        spares.append(np.full(len(values[-1]), spare * MOST_BANDS + band, dtype=np.int32))
         band -= 1
-    return np.concatenate(out)
+    return np.concatenate(values), np.concatenate(spares)
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n_shingles, leader, values). Of equal sets in one task, only the first carries its group values."""
+    """(id, n_shingles, leader, values, spares). Of equal sets in one task, only the first carries its group values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, bands, leaders = Shingler(words), size_bands(percent), {}
         first = np.array([b[0] for b in bands])
         for batch in batches:
-            size, leader, values = [], [], []
+            size, leader, values, spares = [], [], [], []
             for doc_id, own in zip(batch.column(0).to_pylist(), shingler.sets(batch.column(1))):
                 size.append(len(own))
                 key = (len(own), int(own.sum(dtype=np.uint64)), int(mix(own).sum(dtype=np.uint64)))
                 leads = len(own) > 0 and doc_id is not None and key not in leaders
                 leader.append(doc_id if leads or not len(own) or doc_id is None else leaders[key])
+                value, spare = None, None
                 if leads:
                     leaders[key] = doc_id
-                values.append(group_values(own, bands, first).view(np.int64) if leads else None)
+                    value, spare = group_values(own, bands, first)
+                    value = value.view(np.int64)
+                values.append(value)
+                spares.append(spare)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(leader, pa.int64()), pa.array(values, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "leader", "values"],
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(leader, pa.int64()),
+                 pa.array(values, pa.list_(pa.int64())), pa.array(spares, pa.list_(pa.int32()))],
+                names=["id", "n_shingles", "leader", "values", "spares"],
             )
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, leader long, values array<long>")
+    return docs.mapInArrow(sketch, "id long, n_shingles long, leader long, values array<long>, spares array<int>")
 
 
-def candidate_edges(sketched: DataFrame) -> DataFrame:
-    """(a, b): each document with the smallest one that shares one of its group values."""
-    values = sketched.where("values is not null").select("id", "values")
+def shared_groups(sketched: DataFrame) -> DataFrame:
+    """(value, owner, spare, n) for each group that n documents share, n being at least 2."""
+    values = sketched.where("values is not null").select("id", "values", "spares")
     buckets = max(1, -(-(values.agg(F.sum(F.size("values"))).first()[0] or 0) // BUCKET_VALUES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,19 +145,37 @@ def candidate_edges(sketched: DataFrame) -> DataFrame:
             bucket = (value.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             present, at = np.unique(bucket[order], return_index=True)
-            cut = lambda x: [part.tobytes() for part in np.split(x[order], at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), pa.array(cut(value), pa.binary()), pa.array(cut(owner), pa.binary())],
-                                             names=["bucket", "vals", "owners"])
+            cut = lambda x: pa.array([part.tobytes() for part in np.split(x[order], at[1:])] if len(at) else [], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present.astype(np.int64)), cut(value), cut(owner), cut(batch.column(2).flatten().to_numpy(zero_copy_only=False))],
+                names=["bucket", "vals", "owners", "spares"],
+            )
 
-    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        value, owner = (np.frombuffer(b"".join(pdf[c]), dtype=np.int64) for c in ("vals", "owners"))
+    def share(pdf: pd.DataFrame) -> pd.DataFrame:
+        value, owner, spare = (np.frombuffer(b"".join(pdf[c]), dtype=t) for c, t in (("vals", "<i8"), ("owners", "<i8"), ("spares", "<i4")))
         order = np.argsort(value, kind="stable")
-        value, owner = value[order], owner[order]
+        value = value[order]
         start = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
-        least = np.repeat(np.minimum.reduceat(owner, start), np.diff(np.append(start, len(value))))
-        return pd.DataFrame({"a": owner, "b": least})[owner != least].drop_duplicates()
+        n = np.repeat(np.diff(np.append(start, len(value))), np.diff(np.append(start, len(value))))
+        held = n > 1
+        return pd.DataFrame({"value": value[held], "owner": owner[order[held]], "spare": spare[order[held]], "n": n[held]})
 
-    return values.mapInArrow(deal, "bucket long, vals binary, owners binary").groupBy("bucket").applyInPandas(pair, "a long, b long")
+    dealt = values.mapInArrow(deal, "bucket long, vals binary, owners binary, spares binary")
+    return dealt.groupBy("bucket").applyInPandas(share, "value long, owner long, spare int, n long")
+
+
+def candidate_edges(sketched: DataFrame) -> DataFrame:
+    """(a, b): each document with the smallest one that shares one of its groups not set aside.
+
+    All documents set groups aside in the same order, so of the equal groups of two linked documents,
+    the last in that order is kept by both.
+    """
+    band, spare = F.col("spare") % MOST_BANDS, F.floor(F.col("spare") / MOST_BANDS)
+    order = Window.partitionBy("owner", band).orderBy(F.desc("n"), "value")
+    kept = shared_groups(sketched).withColumn("place", F.row_number().over(order)).where(F.col("place") > spare)
+    kept = materialize(kept.select("value", "owner"), "shared-groups")
+    least = kept.groupBy("value").agg(F.min("owner").alias("b"))
+    return kept.join(least, "value").where("owner != b").select(F.col("owner").alias("a"), "b")
 
 
 class CountTree:
@@ -237,7 +269,7 @@ def shingle_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     # Candidates are a good part of all documents: they meet their texts by a shuffle at any size.
     links = own.join(dealt.hint("merge"), "id").groupBy("component", "low", "high").applyInPandas(search, "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "leader")
-    labelled = sketched.drop("values").join(found, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
+    labelled = sketched.drop("values", "spares").join(found, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
     # A leader need not have the smallest id among the equal sets of its task.
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     return labelled.join(smallest, "component", "left").select(
