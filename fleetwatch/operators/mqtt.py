@@ -52,8 +52,8 @@ def mqtt_ingest(packets: DataFrame) -> DataFrame:
     )
 
 
-def bridge_messages(readings: DataFrame, topic: str = "iot-data") -> DataFrame:
-    """Gateway readings as keyed messages for the reading topic."""
+def bridge_messages(readings: DataFrame, topic: str = "iot-data", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gateway readings as keyed messages for the reading topic, with the columns to ``keep`` behind."""
     return readings.select(
         "packet_id",
         F.lit(topic).alias("topic"),
@@ -61,4 +61,5 @@ def bridge_messages(readings: DataFrame, topic: str = "iot-data") -> DataFrame:
         encode_value(F.col("device_id"), F.col("event_time"), *[(m, F.col(m)) for m in METRICS]).alias(
             "value"
         ),
+        *keep,
     )

@@ -9,7 +9,7 @@ report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.readings import (
@@ -104,7 +104,32 @@ def usable_readings(messages: DataFrame) -> DataFrame:
     return decoded.where(cond).select(*LOG_POSITION, "broker_time", "value", *READING_COLUMNS)
 
 
-def dedupe_messages(usable: DataFrame) -> DataFrame:
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Every message decoded, with the ``reason`` it is unusable, or null.
+
+    Store this once to take both the quarantine and the clean readings from it. Of usable messages
+    only the hash of the value is kept.
+    """
+    parsed = with_decoded(messages).withColumn("reason", quarantine_reason())
+    return parsed.select(
+        *LOG_POSITION, "broker_time", *READING_COLUMNS, "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reason").isNull(), F.sha2(F.col("value"), 256)).alias("value_sha"),
+    )
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The unusable ones of ``parsed_messages``, as ``quarantine_bad_messages`` gives them."""
+    bad = parsed.where(F.col("reason").isNotNull())
+    return distinct_positions(bad.select(*LOG_POSITION, "value", "broker_time", "reason"))
+
+
+def clean_of(parsed: DataFrame) -> DataFrame:
+    """The clean readings of ``parsed_messages``, as ``dedupe_readings`` gives them."""
+    return dedupe_messages(parsed.where(F.col("reason").isNull()), F.col("value_sha")).select(*CLEAN_COLUMNS)
+
+
+def dedupe_messages(usable: DataFrame, value_sha: Column | None = None) -> DataFrame:
     """Keep one message per distinct value: earliest broker time, then smallest log position.
 
     Decoded fields are a function of the value, so the aggregation groups on a
@@ -114,7 +139,8 @@ def dedupe_messages(usable: DataFrame) -> DataFrame:
     does not skew it.  Struct ordering compares strings by bytes.
     """
     first = F.min(F.struct("broker_time", *LOG_POSITION)).alias("first")
-    picked = usable.groupBy(F.sha2(F.col("value"), 256).alias("value_sha")).agg(
+    value_sha = F.sha2(F.col("value"), 256) if value_sha is None else value_sha
+    picked = usable.groupBy(value_sha.alias("value_sha")).agg(
         first, *[F.first(c).alias(c) for c in READING_COLUMNS]
     )
     return picked.select(

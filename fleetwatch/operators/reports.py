@@ -10,6 +10,8 @@ ordering value, so no single device or partition is sorted in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -501,3 +503,37 @@ def commit_resets(commits: DataFrame) -> DataFrame:
         "previous_offset",
         (F.col("previous_offset") - F.col("committed_offset")).alias("drop"),
     )
+
+
+def fault_recall(labelled: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per fault kind: reported faults, those with readings, those with a flagged one, and flags inside and outside.
+
+    A reading lies in a fault of its device from ``started_at`` to ``ended_at``, both included; without an
+    end the fault is still open. Rows outside all faults are counted as a device's total less those
+    inside, so only readings within faults are joined and stored.
+    """
+    fault = ["device_id", "fault_kind", "started_at", "ended_at"]
+    faults = faults.select(F.col("device_id").cast("bigint").alias("device_id"), *fault[1:]).groupBy(*fault).agg(F.count("*").alias("copies"))
+    rows = labelled.select(*LOG_POSITION, F.col("device_id").cast("bigint").alias("device_id"), "event_time", "is_anomaly")
+    during = F.col("event_time").between(F.col("started_at"), F.coalesce("ended_at", "event_time"))
+    inside = materialize(rows.join(faults, "device_id").where(during), "in-faults")
+    flagged = F.max(F.col("is_anomaly").cast("int")).alias("flagged")
+    seen = inside.groupBy(*fault, "copies").agg(flagged)
+    by_kind = inside.groupBy("fault_kind", *LOG_POSITION).agg(flagged)
+    held = inside.groupBy("device_id", *LOG_POSITION).agg(flagged)
+    # Readings inside count against the device's total.
+    total = rows.groupBy("device_id").agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("flagged"))
+    less = held.groupBy("device_id").agg((-F.count("*")).alias("n"), (-F.sum("flagged")).alias("flagged"))
+    outside = total.unionByName(less).join(faults.select("device_id", "fault_kind").distinct(), "device_id")
+    parts = [
+        faults.select("fault_kind", F.col("copies").alias("faults")),
+        seen.select("fault_kind", F.col("copies").alias("observed"), (F.col("copies") * F.col("flagged")).alias("detected")),
+        by_kind.select("fault_kind", F.lit(1).alias("readings"), "flagged"),
+        outside.select("fault_kind", F.col("n").alias("outside_readings"), F.col("flagged").alias("outside_flagged")),
+    ]
+    names = ["faults", "observed", "detected", "readings", "flagged", "outside_readings", "outside_flagged"]
+    sums = [part.groupBy("fault_kind").agg(*[F.sum(c).alias(c) for c in part.columns[1:]]) for part in parts]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums)
+    found = together.groupBy("fault_kind").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    recall = F.when(F.col("observed") > 0, F.col("detected") / F.col("observed")).alias("recall")
+    return found.select("fault_kind", *names[:3], recall, *names[3:])

@@ -32,7 +32,9 @@ from fleetwatch.operators.readings import (
     encode_readings,
     event_times,
     project_features,
-    quarantine_bad_messages,
+    clean_of,
+    parsed_messages,
+    quarantined,
     training_cap,
 )
 from fleetwatch.operators.unify import plausibility_check, unify_metrics
@@ -40,6 +42,7 @@ from fleetwatch.operators.vitals import (
     VITAL_COLUMNS,
     keyed,
     latest_per_key,
+    merge_upsert,
     unkeyed,
     vitals_dedupe,
     vitals_normalize,
@@ -66,10 +69,12 @@ def current_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals_dedupe(_t(spark, data_dir, "vitals_feed"))
 
 
-def _write_quarantine(messages: DataFrame, folder: str) -> DataFrame:
+def _set_aside(messages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(quarantine, clean readings): the unusable messages are written to ``folder``; each message is parsed once."""
+    parsed = materialize(parsed_messages(messages), "parsed")
     path = f"{folder}/quarantine"
-    quarantine_bad_messages(messages).write.mode("errorifexists").parquet(path)
-    return messages.sparkSession.read.parquet(path)
+    quarantined(parsed).write.mode("errorifexists").parquet(path)
+    return messages.sparkSession.read.parquet(path), clean_of(parsed)
 
 
 # ---------------------------------------------------------------- ingest
@@ -93,9 +98,9 @@ def quarantine_bad_messages_job(spark, data_dir):
     """Writes the quarantine and the clean readings side by side; returns the quarantine."""
     messages = _t(spark, data_dir, "sensor_messages")
     folder = scratch_path(spark, "ingest")
-    quarantined = _write_quarantine(messages, folder)
-    dedupe_readings(messages).write.mode("errorifexists").parquet(f"{folder}/readings")
-    return quarantined
+    unusable, clean = _set_aside(messages, folder)
+    clean.write.mode("errorifexists").parquet(f"{folder}/readings")
+    return unusable
 
 
 def dedupe_readings_job(spark, data_dir):
@@ -171,9 +176,9 @@ def lake_write_job(spark, data_dir, table: str = "sensor_readings"):
     """Quarantines unusable messages and lands clean readings as a table partitioned by device."""
     messages = _t(spark, data_dir, "sensor_messages")
     folder = scratch_path(spark, "lake")
-    _write_quarantine(messages, folder)
+    _, clean = _set_aside(messages, folder)
     return lake.write_snapshot(
-        dedupe_readings(messages), f"{folder}/{table}", table, ["device_id"], ["event_time"]
+        clean, f"{folder}/{table}", table, ["device_id"], ["event_time"]
     ).select(*CLEAN_COLUMNS)
 
 
@@ -243,9 +248,7 @@ def device_lookup_job(spark, data_dir, device_id: int | None = None, table: str
     """All readings of one device, read from that device's partition of the history table."""
     stored = lake_write_job(spark, data_dir, table)
     device_id = _default_device(stored) if device_id is None else device_id
-    return spark.table(table).where(F.col("device_id") == F.lit(device_id).cast("int")).select(
-        *LOG_POSITION, *READING_COLUMNS
-    )
+    return lake.device_rows(spark, table, device_id).select(*LOG_POSITION, *READING_COLUMNS)
 
 
 def device_preview_job(spark, data_dir, device_id: int | None = None, n: int = 10, table: str = "sensor_readings"):
@@ -269,7 +272,7 @@ def lake_merge_upsert_job(spark, data_dir, cut: str = DEFAULT_CUT, table: str =
         f"{folder}/{table}", table, ["device_id"], ["measured_at"],
     )
     batch = normalized.where(F.col("fetched_at") > cut_ts)
-    merged = latest_per_key(spark.table(table).select(*VITAL_COLUMNS).unionByName(batch))
+    merged = merge_upsert(spark.table(table), batch)
     out = lake.write_snapshot(merged, f"{folder}/{table}", table, ["device_id"], ["measured_at"])
     return out.select(*[c for c in VITAL_COLUMNS if c != "source_app"])
 
@@ -285,8 +288,8 @@ def unusual_readings_job(spark, data_dir):
     """Raw log to stored alerts: quarantine, clean, label, keep and store the flagged rows."""
     messages = _t(spark, data_dir, "sensor_messages")
     folder = scratch_path(spark, "unusual")
-    _write_quarantine(messages, folder)
-    labelled = detection.detect_anomalies(dedupe_readings(messages))
+    _, clean = _set_aside(messages, folder)
+    labelled = detection.detect_anomalies(clean)
     alerts = filter_anomalies(labelled).drop("is_anomaly")
     alerts.write.mode("errorifexists").parquet(f"{folder}/alerts")
     return spark.read.parquet(f"{folder}/alerts")
@@ -460,6 +463,11 @@ def anomaly_rate_by_firmware_job(spark, data_dir):
     return reports.anomaly_rate_by_firmware(detect_anomalies_job(spark, data_dir), _t(spark, data_dir, "device_registry"))
 
 
+def fault_recall_job(spark, data_dir):
+    """How many reported sensor faults the detector notices, beside how often it flags the same sensors otherwise."""
+    return reports.fault_recall(detect_anomalies_job(spark, data_dir), _t(spark, data_dir, "fault_log"))
+
+
 def device_drift_job(spark, data_dir):
     """Each device's monthly anomaly rate and metric means beside its previous month's."""
     return reports.device_drift(detect_anomalies_job(spark, data_dir))

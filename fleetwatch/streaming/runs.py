@@ -322,10 +322,7 @@ class MqttBridge:
             if dates:
                 sent = self.sink.read(spark, exclude_batch=batch_id).where(F.col("event_date").isin(dates))
                 winners = winners.join(sent.select("payload_sha", "event_date"), ["payload_sha", "event_date"], "left_anti")
-            out = bridge_messages(winners, self.topic).join(
-                winners.select("packet_id", "payload_sha", "event_date"), "packet_id"
-            )
-            self.sink.write(out, batch_id)
+            self.sink.write(bridge_messages(winners, self.topic, keep=("payload_sha", "event_date")), batch_id)
         decoded.unpersist()
 
 

@@ -2,7 +2,7 @@
 
 from fleetwatch.config import materialize
 from fleetwatch.operators.forest import device_counts, score_own_rows
-from fleetwatch.operators.readings import LOG_POSITION, READING_COLUMNS, dedupe_readings
+from fleetwatch.operators.readings import LOG_POSITION, READING_COLUMNS, decode_readings, dedupe_readings
 from fleetwatch.plans import detection
 from fleetwatch.plans.jobs import replay_source_job
 from fleetwatch.sources.tables import read_table
@@ -26,3 +26,10 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(replay_source_job(spark, small_dir))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "sensor_messages" in line]
     assert scans and all("(topic#" in s.split("DataFilters:")[1].split("Format")[0] for s in scans)
+
+
+def test_decoding_shuffles_no_message_text(spark, small_dir):
+    decoded = decode_readings(read_table(spark, small_dir, "sensor_messages"))
+    above = _plan(decoded).split("Exchange hashpartitioning")
+    # Below the exchange, the aggregate that feeds it lists all that is shuffled.
+    assert len(above) == 2 and "value#" not in above[1].split("\n")[1]
