@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Token ids remembered for words already seen by a task.
 CACHED_IDS = 20_000_000
+#: Text split into words at once; bounds a task's memory, as temporary arrays take about 40 times as much.
+SLICE_BYTES = 1 << 20
 #: Letters, digits and signs of ASCII never share a token. Apostrophes may, as in 's, and so may bars, as in
 #: special tokens, and bytes of other scripts.
 KINDS = np.where(BLANK, 0, 2).astype(np.uint8)
@@ -60,19 +62,20 @@ class WordTokenizer:
         distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
         if len(self.ids) > CACHED_IDS:
             self.forget()
-        new = first[~np.isin(distinct, self.known, assume_unique=True)]
-        raw = data.tobytes()
+        at = np.searchsorted(self.known, distinct)
+        unknown = at == len(self.known)
+        unknown[~unknown] = self.known[at[~unknown]] != distinct[~unknown]
+        new, raw = first[unknown], data.tobytes()
         encoded = [x.ids for x in self.encode([raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[new], ends[new])], add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         start = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), dtype=np.uint32, count=int(size.sum()))])
-        known = np.concatenate([self.known, words[new]])
-        order = np.argsort(known, kind="stable")
-        self.known, self.start, self.size = known[order], np.concatenate([self.start, start])[order], np.concatenate([self.size, size])[order]
-        return np.searchsorted(self.known, distinct)[place]
+        # New words go between the known ones, which moves each word up by the new ones before it.
+        self.known, self.start, self.size = (np.insert(old, at[unknown], more) for old, more in ((self.known, distinct[unknown]), (self.start, start), (self.size, size)))
+        return (at + np.cumsum(unknown) - unknown)[place]
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in text_slices(column, 4 << 20):
+        for _, data, offsets in text_slices(column, SLICE_BYTES):
             if b"<|" not in data.tobytes():
                 data = LOWER[data]  # special tokens are told apart by case
             starts, ends, first = word_spans(data, offsets, KINDS)
@@ -170,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):
                     lay([[doc_id, start, ids[start : start + capacity], len(ids)]])
-                if whole < len(ids) and (full := packer.add([doc_id, whole, ids[whole:], len(ids)])):
+                if whole < len(ids) and (full := packer.add([doc_id, whole, ids[whole:].copy(), len(ids)])):
                     lay(full)
                 if len(rows) >= 10_000:
                     yield flush()
