@@ -7,6 +7,7 @@ stays smallest, which keeps many different gaps open for later documents.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import zlib
@@ -22,8 +23,8 @@ from fleetwatch.llm.text import ANY_KIND, BLANK, LOWER, WordHasher, text_slices,
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-#: Token ids remembered for words already seen by a task.
-CACHED_IDS = 20_000_000
+#: Token ids remembered for words that a Python worker has already seen, in this task or an earlier one.
+CACHED_IDS = 5_000_000
 #: Text split into words at once; bounds a task's memory, as temporary arrays take about 40 times as much.
 SLICE_BYTES = 1 << 20
 #: Letters, digits and signs of ASCII never share a token. Apostrophes may, as in 's, and so may bars, as in
@@ -87,6 +88,12 @@ class WordTokenizer:
                 yield ids[a:b]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that each learns from those before it."""
+    return WordTokenizer(path)
+
+
 class SumOfSquares:
     """Open sequences of one task. A piece is [doc_id, start, ids, tokens of its document]."""
 
@@ -151,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_path), SumOfSquares(capacity)
+        tokenizer, packer = worker_tokenizer(tokenizer_path), SumOfSquares(capacity)
         sequence, rows = TaskContext.get().partitionId() << 36, []
 
         def lay(pieces: list[list]) -> None:
