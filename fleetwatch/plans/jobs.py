@@ -19,6 +19,7 @@ from fleetwatch.config import materialize, scratch_path
 from fleetwatch.functions.vitals import parse_device_id
 from fleetwatch.operators import lake, reports
 from fleetwatch.operators import models as model_table
+from fleetwatch.operators.context import vitals_in_context
 from fleetwatch.operators.publish import publish
 from fleetwatch.operators.forest import filter_anomalies
 from fleetwatch.operators.mqtt import mqtt_ingest, payload_quarantine, topic_filter
@@ -516,6 +517,12 @@ def patient_vitals_daily_job(spark, data_dir):
     )
 
 
+def vitals_in_context_job(spark, data_dir, max_age_seconds: int = 86_400):
+    """Each tracker reading beside the latest room conditions at its owner's sensors, to tell heat from fever."""
+    registry = _t(spark, data_dir, "device_registry")
+    return vitals_in_context(current_vitals(spark, data_dir), clean_readings(spark, data_dir), registry, max_age_seconds)
+
+
 def consumer_lag_job(spark, data_dir):
     return reports.consumer_lag(_t(spark, data_dir, "consumer_commits"), _t(spark, data_dir, "sensor_messages"))
 
