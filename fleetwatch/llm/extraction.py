@@ -21,6 +21,8 @@ from fleetwatch.config import materialize
 #: A text is template if at least this share of the host's other pages has it, and at least so many.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
+#: Stands for an element's number where the pages that were compared are counted.
+VOTES = -1
 #: Longest table of child pairs that is worked out in full; longer lists are matched by position.
 MOST_CELLS = 40_000
 
@@ -49,10 +51,10 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 class Node:
     """An element; ``items`` are its texts and elements in page order."""
 
-    __slots__ = ("items", "key", "number", "tag")
+    __slots__ = ("items", "key", "length", "number", "tag")
 
     def __init__(self, tag: str):
-        self.tag, self.items, self.key, self.number = tag, [], None, -1
+        self.tag, self.items, self.key, self.length, self.number = tag, [], None, 0, -1
 
     def children(self) -> list[Node]:
         return [x for x in self.items if isinstance(x, Node)]
@@ -140,6 +142,7 @@ def _number(left: list[Node]) -> None:
     for node in reversed(order):
         own = "".join(x for x in node.items if isinstance(x, str)).split()
         node.key = (node.tag, " ".join(own), tuple(hash(x.key) for x in node.children()))
+        node.length = len(node.key[1]) + sum(x.length for x in node.children())
 
 
 def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
@@ -209,41 +212,55 @@ class Wrappers:
     def __init__(self, most: int = 200):
         self.trees, self.most = {}, most
 
-    def shared(self, page: Node, first: str) -> list[tuple[int, int]]:
-        """(number in the first page, number in this page) of paired elements with equal text of their own."""
+    def shared(self, page: Node, first: str) -> list[tuple[Node, Node]]:
+        """(element of the first page, element of this page) of those paired that have equal text of their own.
+
+        A word set off within a sentence, as in bold, belongs to the sentence and is left out where that differs.
+        """
         if first not in self.trees:
             if len(self.trees) >= self.most:
                 self.trees.clear()
             self.trees[first] = parse(first)
         pairs: list[tuple[Node, Node]] = []
         match(self.trees[first], page, pairs)
-        return [(a.number, b.number) for a, b in pairs if a.key[1] == b.key[1] != ""]
+        same, within = [], set()
+        for a, b in pairs:
+            if a.key[1] != b.key[1] or b.number in within:
+                within.update(x.number for x in b.children() if x.tag in INLINE)
+            elif b.key[1]:
+                same.append((a, b))
+        return same
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (its code points) for every page.
 
-    A text is template if at least 80% of the host's other pages, and three, have it in the same place. A
-    page without any text of its own, such as a copy of another page, keeps all its article text. Null or
-    empty pages have an empty text; pages without a URL form a host of their own. Repeated rows come back each.
+    A text is template if at least 80% of the host's other articles, and three, have it in the same place.
+    Pages that share half of their text or more count as one article, as what they share may be the article
+    itself. A page without any text of its own keeps all its article text. Null or empty pages have an empty
+    text; pages without a URL form a host of their own. Repeated rows come back each.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), host.alias("host"))
-    firsts = materialize(own.groupBy("host").agg(F.min_by("html", F.struct(F.length("html") == 0, "page_id", "html")).alias("first"), F.count("*").alias("pages")), "hosts")
+    firsts = materialize(own.groupBy("host").agg(F.min_by("html", F.struct(F.length("html") == 0, "page_id", "html")).alias("first")), "hosts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers, seen = Wrappers(), Counter()
         for batch in batches:
             for page, name, first in zip(*(c.to_pylist() for c in batch.columns)):
-                seen.update((name, number) for number, _ in wrappers.shared(parse(page), first))
+                tree = parse(page)
+                same = wrappers.shared(tree, first)
+                if 2 * sum(len(b.key[1]) for _, b in same) < tree.length:
+                    seen.update([(name, VOTES), *((name, a.number) for a, _ in same)])
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
                                          names=["host", "number", "n"])
 
-    # Copies of the first page say nothing about what varies.
+    # Copies and near copies of the first page say nothing about what varies.
     others = own.join(firsts, "host").where("html != first")
     counted = others.select("html", "host", "first").mapInArrow(count, "host string, number long, n long").groupBy("host", "number").agg(F.sum("n").alias("n"))
-    constant = counted.join(firsts.select("host", "pages"), "host").where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * (F.col("pages") - 1)))
-    wrappers = materialize(firsts.join(constant.groupBy("host").agg(F.collect_list("number").alias("template")), "host", "left").drop("pages"), "wrappers")
+    votes = counted.groupBy("host").agg(F.max(F.when(F.col("number") == VOTES, F.col("n"))).alias("votes"), F.collect_list(F.struct("number", "n")).alias("texts"))
+    constant = votes.select("host", F.expr(f"transform(filter(texts, x -> x.number != {VOTES} and x.n >= {TEMPLATE_PAGES} and x.n >= {TEMPLATE_SHARE} * votes), x -> x.number)").alias("template"))
+    wrappers = materialize(firsts.join(constant, "host", "left"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Wrappers()
@@ -251,7 +268,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             texts = []
             for page, first, template in zip(*(c.to_pylist() for c in batch.columns[2:])):
                 tree, constant = parse(page), set(template or ())
-                numbers = {b for a, b in known.shared(tree, first) if a in constant} if constant else set()
+                numbers = {b.number for a, b in known.shared(tree, first) if a.number in constant} if constant else set()
                 texts.append(main_text(tree, numbers) or (main_text(tree, set()) if numbers else ""))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

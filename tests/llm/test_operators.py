@@ -199,6 +199,18 @@ def test_main_text_leaves_the_template(spark):
     assert (found[20].text, found[21].text, found[22].n_chars, found[23].text) == ("", "plain text", 0, found[0].text)
 
 
+def test_main_text_keeps_articles_that_a_host_repeats(spark):
+    # Made up for the test: one article under other titles, and beside it articles of their own.
+    tale = "".join(f"<p>Paragraph {k} of the same long tale.</p>" for k in range(5))
+    note = "<div>Read more stories</div>"
+    pages = [(i, "http://copies.example", f"{note}<h1>Title {i}</h1>{tale}") for i in range(6)]
+    pages += [(10 + i, "http://mixed.example", f"{note}<h1>Title {i}</h1>" + (tale if i < 6 else f"<p>Only page {i} tells this.</p>")) for i in range(10)]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    told = " ".join(f"Paragraph {k} of the same long tale." for k in range(5))
+    assert all(found[i] == f"Read more stories Title {i} {told}" for i in range(6))
+    assert all(found[10 + i] == f"Title {i} " + (told if i < 6 else f"Only page {i} tells this.") for i in range(10))
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (2, 60)])
 def test_shingle_components(docs, rows, nothing, words, percent):
     sets = {}
