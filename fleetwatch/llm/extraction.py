@@ -8,10 +8,13 @@ varies is content. Elements that are never an article's text, such as menus, are
 from __future__ import annotations
 
 import html as entities
+import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +26,8 @@ TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
 #: Stands for an element's number where the pages that were compared are counted.
 VOTES = -1
-#: Longest table of child pairs that is worked out in full; longer lists are matched by position.
-MOST_CELLS = 40_000
+#: What a pair with equal text counts for; more than all the elements of a page.
+EQUAL_TEXT = 1 << 32
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -145,8 +148,76 @@ def _number(left: list[Node]) -> None:
         node.length = len(node.key[1]) + sum(x.length for x in node.children())
 
 
+def _texts(nodes: list[Node]) -> set[str]:
+    """The elements' own texts, at any depth."""
+    found, left = set(), list(nodes)
+    while left:
+        node = left.pop()
+        found.add(node.key[1])
+        left.extend(node.children())
+    return found
+
+
+def _kinds(nodes: list[Node], shared: set[str]) -> tuple[list[Node], np.ndarray]:
+    """One element of each kind, and each element's kind: those alike but for texts that the other side lacks."""
+
+    def form(node: Node) -> int:
+        return hash((node.tag, node.key[1] if node.key[1] in shared else "", *[form(x) for x in node.children()]))
+
+    kinds: dict[int, int] = {}
+    one, places = [], []
+    for node in nodes:
+        place = kinds.setdefault(form(node), len(kinds))
+        if place == len(one):
+            one.append(node)
+        places.append(place)
+    return one, np.array(places)
+
+
+def _best_pairs(left: list[Node], right: list[Node]) -> tuple[int, Iterator[tuple[Node, Node]]]:
+    """The highest score of pairs in order, and these pairs, last first.
+
+    Scores are worked out once for each two kinds of elements. Of the table of all pairs, only some rows are
+    kept; those between are worked out again on the way back, so memory grows little faster than the lists.
+    """
+    shared = (_texts(left) & _texts(right)) - {""}
+    (some, row_kind), (others, column_kind) = _kinds(left, shared), _kinds(right, shared)
+    weight = np.array([[match(x, y) for y in others] for x in some], dtype=np.int64)
+    step = math.isqrt(len(left)) + 1
+
+    def below(line: np.ndarray, row: int) -> np.ndarray:
+        following = line.copy()
+        np.maximum(line[1:], line[:-1] + weight[row_kind[row]][column_kind], out=following[1:])
+        return np.maximum.accumulate(following)
+
+    line, kept = np.zeros(len(right) + 1, dtype=np.int64), []
+    for row in range(len(left)):
+        if row % step == 0:
+            kept.append(line)
+        line = below(line, row)
+
+    def back() -> Iterator[tuple[Node, Node]]:
+        i, j = len(left), len(right)
+        while i and j:
+            first = (i - 1) // step * step
+            lines = [kept[first // step]]
+            for row in range(first, i):
+                lines.append(below(lines[-1], row))
+            while i > first and j:
+                here, above = lines[i - first], lines[i - first - 1]
+                if here[j] == above[j]:
+                    i -= 1
+                elif here[j] == here[j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    yield left[i], right[j]
+
+    return int(line[-1]), back()
+
+
 def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
-    """Simple tree matching: the most elements that can be paired in order, level by level; equal text counts once more.
+    """Simple tree matching, level by level: of all ways to pair elements in order, one with the most equal texts, and of those the most pairs.
 
     Fills ``pairs`` with the pairs of elements chosen.
     """
@@ -154,7 +225,7 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int
         return 0
     if pairs is not None:
         pairs.append((a, b))
-    score = 1 + (a.key[1] == b.key[1] != "")
+    score = 1 + EQUAL_TEXT * (a.key[1] == b.key[1] != "")
     left, right = a.children(), b.children()
     start = 0
     while start < min(len(left), len(right)) and left[start].key == right[start].key:
@@ -168,28 +239,13 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int
     left, right = left[start : len(left) - end], right[start : len(right) - end]
     if not left or not right:
         return score
-    if len(left) * len(right) > MOST_CELLS:
-        return score + sum(match(x, y, pairs) for x, y in zip(left, right))
-    weight = [[match(x, y) if x.items and y.items and (x.key[2] or y.key[2]) else (x.tag == y.tag) * (1 + (x.key[1] == y.key[1] != "")) for y in right] for x in left]
-    best = [[0] * (len(right) + 1)]
-    for row in weight:
-        above, line, last = best[-1], [0], 0
-        for j, w in enumerate(row):
-            last = max(last, above[j + 1], above[j] + w)
-            line.append(last)
-        best.append(line)
-    score += best[-1][-1]
+    if len(left) == len(right) == 1:
+        return score + match(left[0], right[0], pairs)
+    best, chosen = _best_pairs(left, right)
     if pairs is not None:
-        i, j = len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                match(left[i], right[j], pairs)
-    return score
+        for x, y in chosen:
+            match(x, y, pairs)
+    return score + best
 
 
 def main_text(page: Node, template: set[int]) -> str:
@@ -211,6 +267,8 @@ class Wrappers:
 
     def __init__(self, most: int = 200):
         self.trees, self.most = {}, most
+        # Elements that are never closed nest deeply, and matching calls itself at each level.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
 
     def shared(self, page: Node, first: str) -> list[tuple[Node, Node]]:
         """(element of the first page, element of this page) of those paired that have equal text of their own.

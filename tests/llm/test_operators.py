@@ -211,6 +211,17 @@ def test_main_text_keeps_articles_that_a_host_repeats(spark):
     assert all(found[10 + i] == f"Title {i} " + (told if i < 6 else f"Only page {i} tells this.") for i in range(10))
 
 
+@pytest.mark.parametrize("blocks", [5, 300, 3000])
+def test_a_notice_is_found_wherever_it_moves(blocks):
+    # Made up for the test: a notice within the text, further down on one of the pages.
+    page = lambda name, at: extraction.parse("".join("<p>A <b>notice</b> to all" if k == at else f"<p>{name} <i>{k}{name}</i>" for k in range(blocks)))
+    first, other = page("one", 1), page("two", blocks - 2)
+    pairs = []
+    score = extraction.match(first, other, pairs)
+    assert [a.key[1] for a, b in pairs if a.key[1] == b.key[1] != ""] == ["A to all", "notice"]
+    assert score == extraction.match(other, first) == 2 * extraction.EQUAL_TEXT + 1 + 2 * 3
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (2, 60)])
 def test_shingle_components(docs, rows, nothing, words, percent):
     sets = {}
