@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page's tree is aligned with that of the host's first page by
-simple tree matching. Text that stays the same on nearly all pages of the host is template; text that
-varies is content. Elements that are never an article's text, such as menus, are left out beforehand.
+Pages of one host share a template, or one for each layout. Each page's tree is aligned with those of a few
+pages of its layout and of its host by simple tree matching. Text that stays the same on nearly all of these
+is template; text that varies is content. Elements that are never an article's text, such as menus, are left
+out beforehand.
 """
 
 from __future__ import annotations
@@ -16,16 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import materialize
 
-#: A text is template if at least this share of the host's other pages has it, and at least so many.
+#: A text is template if at least this share of the other pages of its layout or host has it, and at least so many.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
 #: Stands for an element's number where the pages that were compared are counted.
 VOTES = -1
+#: Pages of each layout and host that others are aligned with. Template text is missed only if all of them lack it:
+#: of texts on 80% of the pages, one in 600.
+REFERENCES = 4
+#: Stands for a layout where all pages of a host are meant.
+ANY_LAYOUT = 0
+#: Elements that make up a layout, with the first of their classes; numbers in it are those of single pages.
+CONTAINERS = r"(?i)<(/?(?:div|section|main|article|aside|header|footer|nav|table|td)\b(?:\s+class\s*=\s*[\x22\x27]?[a-z_-]*)?)"
 #: What a pair with equal text counts for; more than all the elements of a page.
 EQUAL_TEXT = 1 << 32
 
@@ -263,7 +271,7 @@ def main_text(page: Node, template: set[int]) -> str:
 
 
 class Wrappers:
-    """Trees of the hosts' first pages, as a task meets them."""
+    """Trees of the pages that others are aligned with, as a task meets them."""
 
     def __init__(self, most: int = 200):
         self.trees, self.most = {}, most
@@ -271,7 +279,7 @@ class Wrappers:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
 
     def shared(self, page: Node, first: str) -> list[tuple[Node, Node]]:
-        """(element of the first page, element of this page) of those paired that have equal text of their own.
+        """(element of ``first``, element of ``page``) of those paired that have equal text of their own.
 
         A word set off within a sentence, as in bold, belongs to the sentence and is left out where that differs.
         """
@@ -290,46 +298,78 @@ class Wrappers:
         return same
 
 
+def _layout(html: Column) -> Column:
+    """A hash of which containers open or close after which; how often doesn't matter."""
+    tags = F.transform(F.regexp_extract_all(html, F.lit(CONTAINERS), F.lit(1)), F.lower)
+    return F.xxhash64(F.array_sort(F.array_distinct(F.zip_with(tags, F.slice(tags, 2, F.greatest(F.size(tags), F.lit(1))), lambda a, b: F.concat_ws(">", a, b)))))
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (its code points) for every page.
 
-    A text is template if at least 80% of the host's other articles, and three, have it in the same place.
-    Pages that share half of their text or more count as one article, as what they share may be the article
-    itself. A page without any text of its own keeps all its article text. Null or empty pages have an empty
-    text; pages without a URL form a host of their own. Repeated rows come back each.
+    A text is template if at least 80% of the other articles of the host, or of those in the same layout, have
+    it in the same place, and at least three. Pages that share half of their text or more count as one article,
+    as what they share may be the article itself. A page without any text of its own keeps all its article
+    text. Null or empty pages have an empty text; pages without a URL form a host of their own. Repeated rows
+    come back each.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), host.alias("host"))
-    firsts = materialize(own.groupBy("host").agg(F.min_by("html", F.struct(F.length("html") == 0, "page_id", "html")).alias("first")), "hosts")
+    own = own.withColumn("layout", _layout(F.col("html")))
+
+    # Copies of a page fall into the same part, so the references of a group differ.
+    parts = own.where("html != ''").groupBy("host", "layout", F.pmod(F.xxhash64("html"), F.lit(REFERENCES)).alias("part")).agg(
+        F.min(F.struct("page_id", "html")).alias("first"), F.count("*").alias("pages"))
+    whole = parts.groupBy("host", "part").agg(F.min("first").alias("first"), F.sum("pages").alias("pages"), F.min("layout").alias("least"), F.max("layout").alias("most"))
+    gather = (F.collect_list(F.struct("part", F.col("first.html").alias("html"))).alias("firsts"), F.sum("pages").alias("pages"))
+    by_layout = parts.groupBy("host", "layout").agg(*gather)
+    by_host = whole.groupBy("host").agg(*gather, F.min("least").alias("least"), F.max("most").alias("most")).where("least != most")
+    groups = by_layout.unionByName(by_host.select("host", F.lit(ANY_LAYOUT).cast("long").alias("layout"), "firsts", "pages"))
+    firsts = materialize(groups.where(F.col("pages") > TEMPLATE_PAGES).drop("pages"), "references")
+
+    def beside(table: DataFrame, column: str) -> DataFrame:
+        """Every page with what ``table`` has for its layout, and for its host as ``all_<column>``."""
+        layouts, hosts = table.where(F.col("layout") != ANY_LAYOUT), table.where(F.col("layout") == ANY_LAYOUT)
+        return own.join(layouts, ["host", "layout"], "left").join(hosts.select("host", F.col(column).alias(f"all_{column}")), "host", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers, seen = Wrappers(), Counter()
         for batch in batches:
-            for page, name, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for page, name, layout, alike, others in zip(*(c.to_pylist() for c in batch.columns)):
                 tree = parse(page)
-                same = wrappers.shared(tree, first)
-                if 2 * sum(len(b.key[1]) for _, b in same) < tree.length:
-                    seen.update([(name, VOTES), *((name, a.number) for a, _ in same)])
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
-                                         names=["host", "number", "n"])
-
-    # Copies and near copies of the first page say nothing about what varies.
-    others = own.join(firsts, "host").where("html != first")
-    counted = others.select("html", "host", "first").mapInArrow(count, "host string, number long, n long").groupBy("host", "number").agg(F.sum("n").alias("n"))
-    votes = counted.groupBy("host").agg(F.max(F.when(F.col("number") == VOTES, F.col("n"))).alias("votes"), F.collect_list(F.struct("number", "n")).alias("texts"))
-    constant = votes.select("host", F.expr(f"transform(filter(texts, x -> x.number != {VOTES} and x.n >= {TEMPLATE_PAGES} and x.n >= {TEMPLATE_SHARE} * votes), x -> x.number)").alias("template"))
-    wrappers = materialize(firsts.join(constant, "host", "left"), "wrappers")
+                for group, references in ((layout, alike), (ANY_LAYOUT, others)):
+                    for first in references or ():
+                        # Copies and near copies of a page say nothing about what varies.
+                        if first["html"] == page:
+                            continue
+                        same = wrappers.shared(tree, first["html"])
+                        if 2 * sum(len(b.key[1]) for _, b in same) < tree.length:
+                            key = name, group, first["part"]
+                            seen.update([(*key, VOTES), *((*key, a.number) for a, _ in same)])
+        columns = zip(*seen) if seen else [()] * 4
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))), pa.array(list(seen.values()), pa.int64())],
+                                         names=["host", "layout", "part", "number", "n"])
+
+    compared = beside(firsts, "firsts").where("html != '' and (firsts is not null or all_firsts is not null)").select("html", "host", "layout", "firsts", "all_firsts")
+    counted = compared.mapInArrow(count, "host string, layout long, part long, number long, n long").groupBy("host", "layout", "part", "number").agg(F.sum("n").alias("n"))
+    votes = counted.groupBy("host", "layout", "part").agg(F.max(F.when(F.col("number") == VOTES, F.col("n"))).alias("votes"), F.collect_list(F.struct("number", "n")).alias("texts"))
+    constant = votes.select("host", "layout", "part", F.expr(
+        f"transform(filter(texts, x -> x.number != {VOTES} and x.n >= {TEMPLATE_PAGES} and x.n >= {TEMPLATE_SHARE} * votes), x -> x.number)").alias("template")).where(F.size("template") > 0)
+    references = firsts.select("host", "layout", F.inline("firsts")).join(constant, ["host", "layout", "part"])
+    wrappers = materialize(references.groupBy("host", "layout").agg(F.collect_list(F.struct("html", "template")).alias("wrappers")), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Wrappers()
         for batch in batches:
             texts = []
-            for page, first, template in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                tree, constant = parse(page), set(template or ())
-                numbers = {b.number for a, b in known.shared(tree, first) if a.number in constant} if constant else set()
+            for page, alike, others in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                tree, numbers = parse(page), set()
+                for wrapper in (alike or []) + (others or []):
+                    constant = set(wrapper["template"])
+                    numbers.update(b.number for a, b in known.shared(tree, wrapper["html"]) if a.number in constant)
                 texts.append(main_text(tree, numbers) or (main_text(tree, set()) if numbers else ""))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = own.schema["page_id"].dataType.simpleString()
-    found = own.join(wrappers, "host").select("page_id", "url", "html", "first", "template").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    found = beside(wrappers, "wrappers").select("page_id", "url", "html", "wrappers", "all_wrappers").mapInArrow(extract, f"page_id {kind}, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -211,6 +211,15 @@ def test_main_text_keeps_articles_that_a_host_repeats(spark):
     assert all(found[10 + i] == f"Title {i} " + (told if i < 6 else f"Only page {i} tells this.") for i in range(10))
 
 
+def test_main_text_leaves_the_template_of_each_layout(spark):
+    # Made up for the test: two layouts with a notice of their own, and a notice that the host's first page lacks.
+    note = lambda i: "" if i == 0 else "<p>Seen on nearly all pages</p>"
+    frame = lambda i, text: f"<div><div>Our long reads</div>{text}</div>" if i % 2 else f"<section>{text}<p>Short news daily</p></section>"
+    pages = [(i, "http://two.example", frame(i, f"{note(i)}<h1>Title {i}</h1><p>Only page {i} tells this tale of {i * 7} fish, {i * 3} boats and {i * 5} nets.</p>")) for i in range(24)]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Only page {i} tells this tale of {i * 7} fish, {i * 3} boats and {i * 5} nets." for i in range(24)}
+
+
 @pytest.mark.parametrize("blocks", [5, 300, 3000])
 def test_a_notice_is_found_wherever_it_moves(blocks):
     # Made up for the test: a notice within the text, further down on one of the pages.
