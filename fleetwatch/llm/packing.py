@@ -33,12 +33,26 @@ KINDS = np.where(BLANK, 0, 2).astype(np.uint8)
 KINDS[65:91] = KINDS[97:123] = 1
 KINDS[48:58] = 3
 KINDS[[39, 124]] = KINDS[128:] = ANY_KIND
+#: Words with these keep their case: special tokens are told apart by it, and some capitals join with a mark
+#: only in lower case, which the tokenizer must not see before its own joining.
+CASED = np.arange(256) >= 128
+CASED[124] = True
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
 ])
 
 
+def lower_plain_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``data`` with the words in lower case that hold no CASED byte, so that fewer distinct ones are encoded."""
+    lower, at = LOWER[data], np.flatnonzero(CASED[data])
+    cased = np.searchsorted(at, starts) < np.searchsorted(at, ends)
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[starts[cased]] = 1
+    change[ends[cased]] -= 1
+    return np.where(np.cumsum(change[:-1], dtype=np.int8) > 0, data, lower)
+
+
 class WordTokenizer:
     """Token ids of whole texts, for lower-casing tokenizers whose tokens never span white space or kinds of signs.
 
@@ -77,9 +91,8 @@ class WordTokenizer:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(column, SLICE_BYTES):
-            if b"<|" not in data.tobytes():
-                data = LOWER[data]  # special tokens are told apart by case
             starts, ends, first = word_spans(data, offsets, KINDS)
+            data = lower_plain_words(data, starts, ends)
             place = self.learn(self.hasher.spans(data, starts, ends), data, starts, ends)
             size = self.size[place]
             total = np.concatenate([[0], np.cumsum(size)])

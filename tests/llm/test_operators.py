@@ -9,6 +9,7 @@ import zlib
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,8 +171,8 @@ def test_packing_keeps_every_token(spark, docs, rows, nothing):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encode = Tokenizer.from_file(path).encode
-    # Made up for the test: contractions, special tokens and signs of other scripts.
-    odd = ["it's don't *'s", "<|endoftext|> x<|ENDOFTEXT|>y", "a…b— … 3́ ≠", "12a3 4.5 日本語。テスト"]
+    # Made up for the test: contractions, special tokens, signs of other scripts and capitals with marks of their own.
+    odd = ["it's don't *'s", "<|endoftext|> x<|ENDOFTEXT|>y", "a…b— … 3́ ≠", "12a3 4.5 日本語。テスト", "J\u030c H\u0331 T\u0308 aJ\u030cB'S Plain WORDS"]
     docs = docs.select("doc_id", "text").union(spark.createDataFrame([(500 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     pieces = packing.pack_documents(docs, path, capacity=256).collect()
     for i, text in [*((r[0], r[1]) for r in rows), *enumerate(odd, 500)]:
@@ -186,6 +187,8 @@ def test_packing_keeps_every_token(spark, docs, rows, nothing):
         fills[p.sequence_id] = p.offset + p.length
     assert max(fills.values()) == 256 and sum(f < 256 for f in fills.values()) <= docs.rdd.getNumPartitions()
     assert packing.pack_documents(nothing, path).count() == 0
+    alone = packing.WordTokenizer(path).texts(pa.array(odd[-1:]))
+    assert next(alone).tolist() == encode(odd[-1], add_special_tokens=False).ids
 
 
 def test_main_text_leaves_the_template(spark):
