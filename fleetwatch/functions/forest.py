@@ -54,13 +54,14 @@ def _draws(seed: int, n_trees: int, n_nodes: int):
     return per_node, offsets
 
 
-def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
+def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, start: np.ndarray | None = None):
     """Grow ``n_trees`` isolation trees on the rows of ``X`` (already in sample order).
 
     ``X`` holds the device's candidate rows ordered by their sampling hash.
     Each tree takes ``psi = min(max_samples, len(X))`` consecutive rows,
-    wrapping round, from a drawn offset: a draw without replacement, since
-    the order itself is a seeded pseudo-random permutation.
+    wrapping round, from a drawn offset or from its place in ``start``: a draw
+    without replacement, since the order itself is a seeded pseudo-random
+    permutation.
 
     Returns ``(psi, depth, Forest)``.
     """
@@ -70,7 +71,8 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int):
     width = 2 ** (depth + 1)
     per_node, offsets = _draws(seed, n_trees, width)
 
-    start = np.floor(m * offsets).astype(np.int64)
+    if start is None:
+        start = np.floor(m * offsets).astype(np.int64)
     rows = ((start[:, None] + np.arange(psi)[None, :]) % m).ravel()
     tree = np.repeat(np.arange(n_trees, dtype=np.int64), psi)
     node = np.ones(tree.size, dtype=np.int64)

@@ -4,11 +4,12 @@ The work is split so that no step holds more than a bounded number of one
 device's rows in a Python worker, however skewed the fleet is:
 
 1. ``device_counts``: rows per device (a partial aggregation).
-2. ``fit_forests``: each row gets a seeded hash; a device keeps its rows below
-   a per-device hash cut chosen so that at least ``n_trees * max_samples`` of
-   them survive (in all but astronomically rare cases, which are detected and
-   refitted with a wider cut).  One ``applyInPandas`` per device orders the
-   survivors by hash and grows the forest on them.
+2. ``fit_forests``: each row gets a seeded hash, and each tree a drawn point; a
+   tree takes the ``max_samples`` rows whose hashes follow its point.  Of a
+   device above ``n_trees * max_samples`` rows, only rows within a short way
+   after a point are kept, long enough for every tree (in all but very rare
+   cases, which are detected and refitted with a longer one).  One
+   ``applyInPandas`` per device orders them by hash and grows the forest.
 3. ``score_rows``: rows are grouped by ``(device, salt)``, where large devices
    are split into several salts and their model is copied to each salt; a
    ``cogroup`` walks the trees for every row.
@@ -59,7 +60,7 @@ class ForestParams:
 
     @property
     def sample_cap(self) -> int:
-        """Rows a forest can use at most: every tree a disjoint subsample."""
+        """Rows a forest can use at most: every tree a disjoint subsample.  Larger devices are thinned out first."""
         return self.n_trees * self.max_samples
 
 
@@ -149,30 +150,50 @@ def _model_row(key: str, key_value, n: int, psi: int, depth: int, forest, featur
     }
 
 
+def _tree_points(params: ForestParams) -> np.ndarray:
+    """The point in [0, 1) of each tree, after which its rows' hashes follow."""
+    return np.random.default_rng([params.seed, 1]).random(params.n_trees)
+
+
+def _grow(pdf: pd.DataFrame, n: int, id_cols: list[str], params: ForestParams, reach: float = 1.0):
+    """Grow the forest of a device with ``n`` rows: ``(psi, depth, forest, short)``.
+
+    ``pdf`` has the rows up to ``reach`` after each tree's point; ``short`` tells that a tree needed more.
+    """
+    pdf = pdf.sort_values(["_h", *id_cols], kind="mergesort")
+    X = pdf[list(params.features)].to_numpy(dtype=np.float64)
+    start, short = None, False
+    if n > params.sample_cap:
+        h, points = pdf["_h"].to_numpy(), _tree_points(params)
+        start = np.searchsorted(h, points)
+        last = h[(start + params.max_samples - 1) % len(h)]
+        short = reach < 1.0 and (len(h) < params.max_samples or bool(((last - points) % 1.0 >= reach).any()))
+    return *grow_forest(X, params.n_trees, params.max_samples, params.seed, start), short
+
+
 def _fit_function(key: str, id_cols: list[str], params: ForestParams):
     features = list(params.features)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         n = int(pdf["n"].iloc[0])
-        wanted = min(n, params.sample_cap)
-        pdf = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
-        X = pdf[features].to_numpy(dtype=np.float64)
-        psi, depth, forest = grow_forest(X, params.n_trees, params.max_samples, params.seed)
-        row = _model_row(key, pdf[key].iloc[0], n, psi, depth, forest, features, params, len(pdf) < wanted)
-        return pd.DataFrame(row)
+        psi, depth, forest, short = _grow(pdf, n, id_cols, params, float(pdf["_reach"].iloc[0]))
+        return pd.DataFrame(_model_row(key, pdf[key].iloc[0], n, psi, depth, forest, features, params, short))
 
     return fit
 
 
 def _candidates(rows: DataFrame, counts: DataFrame, key: str, id_cols, params, n_keys, slack):
-    """Rows whose sampling hash is below the device's cut, with the device's n."""
-    m = F.least(F.col("n"), F.lit(params.sample_cap)).cast("double")
-    frac = F.least(F.lit(1.0), (m * slack + 10.0 * F.sqrt(m) + 100.0) / F.col("n"))
-    cuts = counts.select(key, "n", frac.alias("_cut"))
+    """Rows whose sampling hash soon follows a tree's point, with the device's n; all rows of smaller devices."""
+    m = float(params.max_samples)
+    reach = F.when(F.col("n") <= params.sample_cap, 1.0).otherwise(
+        F.least(F.lit(1.0), F.lit(slack * (m + 10.0 * m**0.5 + 100.0)) / F.col("n"))
+    )
+    reaches = counts.select(key, "n", reach.alias("_reach"))
     h = unit_hash(f"{params.seed}:sample", *id_cols)
     others = [c for c in id_cols if c != key]
     tagged = rows.select(key, *others, *params.features, h.alias("_h"))
-    return join_per_key(tagged, cuts, key, n_keys).where(F.col("_h") < F.col("_cut"))
+    after = F.array_min(F.array(*[F.pmod(F.col("_h") - F.lit(float(p)), F.lit(1.0)) for p in _tree_points(params)]))
+    return join_per_key(tagged, reaches, key, n_keys).where((F.col("_reach") >= 1.0) | (after < F.col("_reach")))
 
 
 def fit_forests(
@@ -205,8 +226,8 @@ def fit_forests(
         short = models.where("short_sample").select(key)
         if short.isEmpty():
             return models
-        # A hash cut kept fewer rows than needed (a very rare tail event):
-        # refit only those devices with a wider cut.
+        # Fewer rows than a tree needs followed its point (a very rare tail
+        # event): refit only those devices with a longer reach.
         slack *= 2.0
         redo_counts = counts.join(short, key, "left_semi")
         redo_rows = join_per_key(prepared, short, key, short.count(), "left_semi")
@@ -309,11 +330,7 @@ def _fused_function(key: str, id_cols: list[str], params: ForestParams, cols: li
     features = list(params.features)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        wanted = min(len(pdf), params.sample_cap)
-        sample = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(wanted)
-        psi, depth, forest = grow_forest(
-            sample[features].to_numpy(dtype=np.float64), params.n_trees, params.max_samples, params.seed
-        )
+        psi, depth, forest, _ = _grow(pdf, len(pdf), id_cols, params)
         out = pdf[cols].copy()
         totals = path_totals(pdf[features].to_numpy(dtype=np.float64), forest, depth)
         out["path_total"] = totals
@@ -336,10 +353,7 @@ def _fused_fit_function(key: str, id_cols: list[str], params: ForestParams):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         n = len(pdf)
-        sample = pdf.sort_values(["_h", *id_cols], kind="mergesort").head(min(n, params.sample_cap))
-        psi, depth, forest = grow_forest(
-            sample[features].to_numpy(dtype=np.float64), params.n_trees, params.max_samples, params.seed
-        )
+        psi, depth, forest, _ = _grow(pdf, n, id_cols, params)
         totals = path_totals(pdf[features].to_numpy(dtype=np.float64), forest, depth)
         lo, hi = _rank_ends(n, params.contamination)
         ordered = np.sort(totals)

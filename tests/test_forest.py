@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.forest import average_path_length, grow_forest, path_totals
 from fleetwatch.functions.hashing import unit_hash
-from fleetwatch.operators.forest import ForestParams, filter_anomalies, prediction_of, values_at_ranks
+from fleetwatch.operators.forest import (
+    ForestParams,
+    device_counts,
+    filter_anomalies,
+    fit_forests,
+    prediction_of,
+    score_own_rows,
+    values_at_ranks,
+)
 from fleetwatch.operators.readings import LOG_POSITION, dedupe_readings
 from fleetwatch.operators.training import train_test_split
 from fleetwatch.plans import detection
@@ -96,6 +104,23 @@ def test_large_device_route_equals_fused_route(spark, small_dir, labelled):
     assert (both["is_anomaly_x"] == both["is_anomaly_y"]).all()
 
 
+def test_trees_draw_from_all_rows_of_a_large_device(spark):
+    """Rows beyond the first n_trees * max_samples in hash order train trees too, in either route."""
+    fused = ForestParams(features=("x",), n_trees=4, max_samples=16)
+    sampled = ForestParams(features=("x",), n_trees=4, max_samples=16, fused_max_rows=5)
+    rows = spark.range(3000).select(F.lit("d").alias("device_id"), "id", unit_hash(f"{fused.seed}:sample", "id").alias("h"))
+    last = rows.orderBy("h").limit(fused.sample_cap).agg(F.max("h")).first()[0]
+    rows = rows.select("device_id", "id", F.when(F.col("h") <= last, 0.0).otherwise(F.col("id").cast("double")).alias("x"))
+    counts = device_counts(rows, "device_id")
+    model = fit_forests(rows, "device_id", ["id"], fused, counts).first()
+    assert model.n_train == 3000 and model.sample_size == 16 and not model.short_sample
+    assert all(model.feature[root] == 0 for root in model.roots)
+    one, other = (
+        {r.id: r.path_total for r in score_own_rows(rows, "device_id", ["id"], p, counts, 1).collect()} for p in (fused, sampled)
+    )
+    assert len(one) == 3000 and one == other
+
+
 def test_values_at_ranks_matches_sorting(spark):
     rng = np.random.default_rng(3)
     rows = [(int(k), int(v)) for k, v in zip(rng.integers(0, 5, 3000), rng.integers(0, 400_000, 3000))]
