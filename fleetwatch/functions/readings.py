@@ -21,6 +21,8 @@ TYPED_SCHEMA = (
     "message STRUCT<device_id: INT, timestamp: BIGINT, temperature: DOUBLE, humidity: DOUBLE, pressure: DOUBLE>, "
     f"end__ INT, {_BAD} STRING"
 )
+# An object followed by further fields would close that wrapping field and pass. As elements of an array such text fails.
+LISTED_SCHEMA = f"message ARRAY<STRING>, end__ INT, {_BAD} STRING"
 _OPTS = {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
@@ -39,7 +41,11 @@ def parse_value(value: Column) -> tuple[Column, Column]:
     parses each message once instead of once per field that reads it.
     """
     text = value.cast("string")
-    return text, F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"end__":1}')), TYPED_SCHEMA, _OPTS)
+    typed = F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"end__":1}')), TYPED_SCHEMA, _OPTS)
+    listed = F.from_json(F.concat(F.lit('{"message":['), text, F.lit('],"end__":1}')), LISTED_SCHEMA, _OPTS)
+    # Only a comma after a closing brace can add fields, so few messages are parsed a second time.
+    one_value = ~text.rlike(r"\}\s*,") | F.coalesce((F.size(listed["message"]) == 1) & (listed["end__"] == 1), F.lit(False))
+    return text, F.when(one_value, typed)
 
 
 def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Column]:

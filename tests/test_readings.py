@@ -37,6 +37,14 @@ ODD_VALUES = [
     b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0} trailing',
     b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0}{"humidity": 2.0, "pressure": 3.0}',
     b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0}}',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0},"x":1',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0} , "x": {"y": 1}',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0},"end__":1}',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0}],"x":[1',
+    b'{"device_id": 7, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0},{}',
+    # Whole objects with a comma after an inner brace.
+    b'{"device_id": 7, "diag": {"a": [1, {"b": "},"}]}, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0}',
+    b'{"device_id": "7", "diag": {}, "timestamp": 1704067200, "temperature": 1.0, "humidity": 2.0, "pressure": 3.0}',
     b"",
     None,
     '{"device_id": 9, "timestamp": 1704067200, "site": "Zürich", "temperature": 1, "humidity": 2, "pressure": 3}'.encode(),
