@@ -16,6 +16,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: How a source's weight changes over the run: from (1 - r) to (1 + r) times its mean, in a straight line.
 RAMPS = (-0.5, 0.0, 0.5)
 MAX_REPEATS = 3
+#: The greatest number below 1, for documents without words behind all that is read.
+LAST_POSITION = 1 - 2**-53
 #: Documents summed in order within one window.
 WINDOW_ROWS = 50_000
 
@@ -91,7 +93,7 @@ def curriculum(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = rows.withColumns({"start": start, "demand": demand}).select(
         "doc_id", "source", "size", "source_size", "target",
         F.aggregate(F.transform(passes, taken), F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"),
-        F.transform(F.filter(passes, read), lambda k: F.coalesce(when(k), F.lit(0.0))).alias("positions"), "order",
+        F.transform(F.filter(passes, read), lambda k: F.least(F.coalesce(when(k), F.lit(0.0)), F.lit(LAST_POSITION))).alias("positions"), "order",
     )
     return placed.orderBy(F.try_element_at("positions", F.lit(1)), "order").drop("order")
 

@@ -37,10 +37,11 @@ class PrefixForest:
         sides = [(vectors - self.centre) @ planes > 0 for planes in self.planes]
         return [np.packbits(s, axis=1).view(">u8").ravel().astype(np.uint64) for s in sides]
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query, the vectors under the longest common prefix at which all trees hold ``wanted`` entries.
+    def candidates(self, queries: np.ndarray, wanted: int, asking: np.ndarray, ids: np.ndarray, k: int):
+        """For each query, the vectors under the longest common prefix at which all trees hold ``wanted`` entries
+        and at least ``k`` different vectors besides those of the query's own id, one of ``asking``.
 
-        At prefix length 0 each tree holds every vector, so fewer than ``wanted`` means all of them.
+        At prefix length 0 each tree holds every vector, so fewer means all of them.
         """
         hashes = self.hash(queries)
         low = np.zeros((BITS + 1, len(hashes), len(queries)), dtype=np.int64)
@@ -54,8 +55,14 @@ class PrefixForest:
         depth = BITS - np.argmax(enough[::-1], axis=0)
         depth[~enough.any(axis=0)] = 0
         for query, length in enumerate(depth):
-            ranges = zip(self.order, low[length, :, query], high[length, :, query])
-            yield np.unique(np.concatenate([order[a:b] for order, a, b in ranges]))
+            while True:
+                ranges = zip(self.order, low[length, :, query], high[length, :, query])
+                near = np.unique(np.concatenate([order[a:b] for order, a, b in ranges]))
+                near = near[ids[near] != asking[query]]
+                if len(near) >= k or length == 0:
+                    break
+                length -= 1
+            yield near
 
 
 def usable(vectors: DataFrame, vector_col: str) -> DataFrame:
@@ -95,8 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
                 continue
             ids, points, wanted = part["vec_id"].to_numpy(), np.stack(part["vector"]), np.stack(some["vector"])
             forest = PrefixForest(points, trees)
-            for query_id, query, near in zip(some["vec_id"], wanted, forest.candidates(wanted, max(k + 1, int(share * len(points))))):
-                near = near[ids[near] != query_id]
+            asking = some["vec_id"].to_numpy()
+            for query_id, query, near in zip(asking, wanted, forest.candidates(wanted, int(share * len(points)), asking, ids, k)):
                 distance = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], distance))[:k]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": distance[best]}))

@@ -162,6 +162,13 @@ def test_neighbours_recall(spark):
         assert [r.score for r in own] == sorted(r.score for r in own) and own[0].score == pytest.approx(distance[own[0].vec_id])
         hits += len(best & {r.vec_id for r in own})
     assert hits >= 0.9 * 60
+    for size in range(2, 61, 7):
+        some = vectors.where(f"vec_id < {size}")
+        found = neighbours.nearest(some, some).collect()
+        distance = np.sqrt(((points[:size, None] - points[None, :size]) ** 2).sum(axis=2))
+        assert len(found) == size * min(10, size - 1) and all(r.query_id != r.vec_id for r in found)
+        if size <= 11:
+            assert {(r.query_id, r["rank"]): r.vec_id for r in found} == {(q, k): int(np.argsort(distance[q])[k]) for q in range(size) for k in range(1, size)}
     few = vectors.where("vec_id < 4")
     assert neighbours.nearest(few, few).count() == 12 and neighbours.nearest(few.limit(0), few).count() == 0
 
