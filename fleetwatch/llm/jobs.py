@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, extraction, mixing, neighbours, packing, quality, repeated_bytes, shingle_join, toxicity, warc
+from fleetwatch.llm import (
+    alignment,
+    best_fit,
+    exact_dedup,
+    extraction,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeated_bytes,
+    shingle_join,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +81,16 @@ def shingle_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove strings of 50 bytes that an earlier document holds too."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def best_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay all documents, uncut where they fit, into few sequences of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return best_fit.pack_best_fit(_table(spark, data_dir, "documents"), path)
+
+
+def alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"), *paths)
