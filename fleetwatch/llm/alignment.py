@@ -21,8 +21,8 @@ from fleetwatch.config import materialize
 from fleetwatch.llm.parts import Parts, Ragged, part_spans
 from fleetwatch.llm.text import text_slices
 
-#: Ids and characters of groups that a Python worker remembers before it starts afresh.
-CACHED_LINKS = 5_000_000
+#: Links of distinct parts that a Python worker remembers before it starts afresh, about 100 bytes each.
+CACHED_LINKS = 2_000_000
 SLICE_BYTES = 1 << 20
 #: Both tokenizers start a new token at a blank behind other characters.
 OPENS = np.arange(256) == 0x20
@@ -78,11 +78,12 @@ class Aligner:
                 first_a, first_b = i + 1, j
         return (len(a), len(b), len(groups), 0), links, ";".join(groups).encode()
 
-    def texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
-        """(n_a, n_b, n_groups), the digest of the groups and the links of each text; none if the tokens lose bytes."""
+    def slices(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, list[str], np.ndarray, np.ndarray]]:
+        """Runs of texts: the first one's row, n_a, n_b and n_groups of each, the digests of their groups, all
+        links, and where those of each text start (and the end). Texts whose tokens lose bytes have none."""
         blank = pa.scalar(" ", pa.large_string())
         column = pa.compute.binary_join_element_wise(blank, column.cast(pa.large_string()), pa.scalar("", pa.large_string()))
-        for _, data, offsets in text_slices(column, SLICE_BYTES):
+        for row, data, offsets in text_slices(column, SLICE_BYTES):
             if len(self.links.values) > CACHED_LINKS:
                 self.forget()
             starts, ends, first = part_spans(data, offsets, OPENS)
@@ -96,14 +97,13 @@ class Aligner:
                 self.counts = np.concatenate([self.counts, np.array(counts, dtype=np.int64)])
                 self.links.extend(links)
                 self.groups += groups
-            links, total = self.links.take(places)
-            sums = np.add.reduceat(self.counts[places], first[:-1]) if len(places) else []
+            sums = np.add.reduceat(self.counts[places], first[:-1])
+            whole = sums[:, 3] == 0
             written = [self.groups[place] for place in places.tolist()]
-            for counts, a, b in zip(sums, first[:-1], first[1:]):
-                if counts[3]:
-                    yield np.zeros(3, dtype=np.int64), "", links[:0]
-                else:
-                    yield counts[:3], hashlib.sha256(b";".join(written[a:b])).hexdigest(), links[total[a] : total[b]]
+            digests = [hashlib.sha256(b";".join(written[a:b])).hexdigest() if ok else "" for ok, a, b in zip(whole, first[:-1], first[1:])]
+            links, total = self.links.take(places[np.repeat(whole, np.diff(first))])
+            sizes = np.where(whole, sums[:, 2], 0)
+            yield row, sums[:, :3] * whole[:, None], digests, links, np.concatenate([[0], np.cumsum(sizes)])
 
 
 @functools.lru_cache(maxsize=1)
@@ -118,15 +118,11 @@ def aligned_texts(texts: DataFrame, byte_path: str, piece_path: str) -> DataFram
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(byte_path, piece_path)
         for batch in batches:
-            found = list(aligner.texts(batch.column("text")))
-            if not found:
-                continue
-            counts, digests, links = zip(*found)
-            sizes = np.cumsum([0, *map(len, links)])
-            columns = [*np.array(counts).T, np.array(counts)[:, 2]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("text_id").cast(pa.string()), batch.column("copies"), *[pa.array(c) for c in columns], pa.array(digests, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(links)))], schema=ALIGNED)
+            for row, counts, digests, links, starts in aligner.slices(batch.column("text")):
+                own = batch.slice(row, len(counts))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("text_id").cast(pa.string()), own.column("copies"), *map(pa.array, counts[:, [0, 1, 2, 2]].T), pa.array(digests),
+                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(links))], schema=ALIGNED)
 
     return texts.select("text_id", "copies", "text").mapInArrow(
         align, f"text_id string, copies long, {', '.join(f'{c} long' for c in MEASURES)}, groups_sha256 string, links array<long>"
