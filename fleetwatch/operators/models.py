@@ -45,13 +45,16 @@ def new_version(spark: SparkSession, root: str) -> int:
     return max(now, (latest or 0) + 1)
 
 
-def write_version(models: DataFrame, root: str, version: int) -> int:
+def write_version(models: DataFrame, root: str, version: int, beside: dict[str, DataFrame] | None = None) -> int:
     """Write one run's models, then commit the run; returns the device count.
 
     The version folder is new, so an existing one means a clash and fails
-    rather than mixing two runs.
+    rather than mixing two runs.  Tables given ``beside`` the models, by name,
+    are written before the commit and become valid with it (``read_beside``).
     """
     spark = models.sparkSession
+    for name, table in (beside or {}).items():
+        table.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/model_version={version}")
     models.write.mode("errorifexists").parquet(f"{_versions_path(root)}/model_version={version}")
     devices = spark.read.parquet(f"{_versions_path(root)}/model_version={version}").count()
     commit = spark.createDataFrame(
@@ -73,6 +76,16 @@ def read_models(spark: SparkSession, root: str) -> DataFrame:
     return stored.join(F.broadcast(done), "model_version", "left_semi")
 
 
+def read_beside(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The rows of table ``name`` that finished runs stored beside their models, with their ``model_version``."""
+    path = f"{root.rstrip('/')}/{name}"
+    try:
+        stored = spark.read.schema(f"{schema}, model_version BIGINT").option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, model_version BIGINT")
+    return stored.join(F.broadcast(committed_versions(spark, root).select("model_version")), "model_version", "left_semi").select(stored.columns)
+
+
 def latest_models(spark: SparkSession, root: str, key: str = "device_id") -> DataFrame:
     """Each device's model from its latest committed version.
 

@@ -126,25 +126,28 @@ def fit_device_models(
     key: str = SENSOR_KEY,
     id_cols: list[str] = SENSOR_IDS,
     params: ForestParams = SENSOR_FOREST,
+    stored: bool = False,
+    beside: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Fit one forest per device on ``train``, store it as a new committed version.
 
     The threshold of each model is the interpolated (1 - contamination)
     quantile of the scores of its own training rows.  Returns the stored
     rows' summary: key, model_version, n_train, sample_size, contamination,
-    threshold.
+    threshold.  ``stored`` says that ``train`` reads a written table, which
+    needs no second copy.  Tables ``beside`` the models become valid with them.
     """
     spark = train.sparkSession
-    train = materialize(train)
+    train = train if stored else materialize(train)
     counts = device_counts(train, key)
     n_keys = counts.count()
     # Each ordinary device is fitted and thresholded in one grouped task, so
     # neither its rows' scores nor a second copy of its forest are produced.
     complete = fit_own_models(train, key, id_cols, params, counts, n_keys).drop("short_sample")
     version = model_table.new_version(spark, model_root)
-    model_table.write_version(complete, model_root, version)
-    stored = model_table.read_models(spark, model_root).where(F.col("model_version") == version)
-    return stored.select(
+    model_table.write_version(complete, model_root, version, beside)
+    models = model_table.read_models(spark, model_root).where(F.col("model_version") == version)
+    return models.select(
         key, "model_version", "n_train", "sample_size", "contamination", "threshold"
     )
 
@@ -187,7 +190,7 @@ def split_and_fit(
         F.count_if(F.col("part") == "test").alias("n_test"),
     )
     train = split.where(F.col("part") == "train").drop("part")
-    stored = fit_device_models(train, model_root, params=params)
+    stored = fit_device_models(train, model_root, params=params, stored=True)
     return split, sizes, stored
 
 

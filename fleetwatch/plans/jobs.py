@@ -323,7 +323,7 @@ def fit_device_models_job(spark, data_dir):
     clean = clean_readings(spark, data_dir)
     split = materialize(detection.split_readings(clean))
     train = split.where(F.col("part") == "train").drop("part")
-    return detection.fit_device_models(train, scratch_path(spark, "models"))
+    return detection.fit_device_models(train, scratch_path(spark, "models"), stored=True)
 
 
 def _train_part(clean: DataFrame) -> DataFrame:
@@ -335,8 +335,8 @@ def model_load_job(spark, data_dir, cut: str = DEFAULT_CUT):
     """Two training runs (before ``cut``, then all), then each device's latest committed model."""
     root = scratch_path(spark, "models")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root)
-    detection.fit_device_models(_train_part(clean), root)
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root, stored=True)
+    detection.fit_device_models(_train_part(clean), root, stored=True)
     return model_table.latest_models(spark, root).select("device_id", "model_version", "n_train", "threshold")
 
 
@@ -349,8 +349,8 @@ def model_save_job(spark, data_dir, cut: str = DEFAULT_CUT):
     """
     root = scratch_path(spark, "models")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root)
-    detection.fit_device_models(_train_part(clean), root)
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root, stored=True)
+    detection.fit_device_models(_train_part(clean), root, stored=True)
     current = model_table.latest_models(spark, root).select(
         "device_id",
         "model_version",
@@ -369,7 +369,7 @@ def predict_with_models_job(spark, data_dir, cut: str = DEFAULT_CUT):
     root = scratch_path(spark, "models")
     cut_ts = F.lit(cut).cast("timestamp")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < cut_ts)), root).count()
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < cut_ts)), root, stored=True).count()
     return detection.predict_with_models(clean.where(F.col("event_time") >= cut_ts), root)
 
 

@@ -183,7 +183,7 @@ def _scoring_run(spark, data_dir, name):
     model_root = f"{root}/models"
     clean = clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS)
     before = clean.where(F.col("event_time") < F.lit(DEFAULT_CUT).cast("timestamp"))
-    detection.fit_device_models(_train_part(before), model_root).count()
+    detection.fit_device_models(_train_part(before), model_root, stored=True).count()
     step = AlertStep(root, model_root, DEFAULT_CUT)
     ingest = _ingest(spark, data_dir, root, [step])
     return ingest.of_stored_copies(step.alerts.read(spark))
