@@ -94,6 +94,19 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     return distinct_positions(bad.select(*LOG_POSITION, "value", "broker_time", "reason"))
 
 
+def quarantine_of_devices(messages: DataFrame) -> DataFrame:
+    """The quarantined messages with the ``device_id`` (bigint) they belong to.
+
+    That is the decoded one, or else the number in the message key; null for messages of no device.
+    """
+    key = F.col("msg_key").cast("string")
+    keyed = F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
+    bad = with_decoded(messages).withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+    return distinct_positions(
+        bad.select(*LOG_POSITION, "value", "broker_time", "reason", F.coalesce(F.col("device_id").cast("bigint"), keyed).alias("device_id"))
+    )
+
+
 def usable_readings(messages: DataFrame) -> DataFrame:
     """Decoded messages with a device, a time and three finite metrics.
 

@@ -120,6 +120,18 @@ def split_readings(clean: DataFrame, share: float = 0.2, seed: int = 42) -> Data
     return train_test_split(clean, SENSOR_KEY, SENSOR_IDS, counts, n_keys, share, seed)
 
 
+def fitted_models(
+    train: DataFrame, key: str = SENSOR_KEY, id_cols: list[str] = SENSOR_IDS, params: ForestParams = SENSOR_FOREST, stored: bool = False
+) -> DataFrame:
+    """One complete model per device of ``train``, not yet stored anywhere."""
+    train = train if stored else materialize(train)
+    counts = device_counts(train, key)
+    n_keys = counts.count()
+    # Each ordinary device is fitted and thresholded in one grouped task, so
+    # neither its rows' scores nor a second copy of its forest are produced.
+    return fit_own_models(train, key, id_cols, params, counts, n_keys).drop("short_sample")
+
+
 def fit_device_models(
     train: DataFrame,
     model_root: str,
@@ -138,12 +150,7 @@ def fit_device_models(
     needs no second copy.  Tables ``beside`` the models become valid with them.
     """
     spark = train.sparkSession
-    train = train if stored else materialize(train)
-    counts = device_counts(train, key)
-    n_keys = counts.count()
-    # Each ordinary device is fitted and thresholded in one grouped task, so
-    # neither its rows' scores nor a second copy of its forest are produced.
-    complete = fit_own_models(train, key, id_cols, params, counts, n_keys).drop("short_sample")
+    complete = fitted_models(train, key, id_cols, params, stored)
     version = model_table.new_version(spark, model_root)
     model_table.write_version(complete, model_root, version, beside)
     models = model_table.read_models(spark, model_root).where(F.col("model_version") == version)

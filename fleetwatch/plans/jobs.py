@@ -11,15 +11,20 @@ shared storage on a cluster.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import materialize, scratch_path
+from fleetwatch.functions.readings import METRICS
 from fleetwatch.functions.vitals import parse_device_id
+from fleetwatch.operators import alerts as alert_table
 from fleetwatch.operators import lake, reports
 from fleetwatch.operators import models as model_table
+from fleetwatch.operators.baseline import BASELINE_DAYS, personal_baseline
 from fleetwatch.operators.context import vitals_in_context
+from fleetwatch.operators.erasure import BUCKETS, DeviceStore, devices_of
 from fleetwatch.operators.publish import publish
 from fleetwatch.operators.forest import filter_anomalies
 from fleetwatch.operators.mqtt import mqtt_ingest, payload_quarantine, topic_filter
@@ -33,6 +38,7 @@ from fleetwatch.operators.readings import (
     encode_readings,
     event_times,
     project_features,
+    quarantine_of_devices,
     clean_of,
     parsed_messages,
     quarantined,
@@ -48,12 +54,13 @@ from fleetwatch.operators.vitals import (
     vitals_dedupe,
     vitals_normalize,
 )
-from fleetwatch.plans import detection
+from fleetwatch.plans import detection, resumable
 from fleetwatch.plans.apply import per_device_apply, reading_dew_point
 from fleetwatch.sources.log import consumed_offsets, replay_source
 from fleetwatch.sources.tables import read_table
 
 DEFAULT_CUT = "2024-07-01T00:00:00Z"
+QUARTERS = ("2024-04-01T00:00:00Z", "2024-07-01T00:00:00Z", "2024-10-01T00:00:00Z", "2025-01-01T00:00:00Z")
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
 
 
@@ -397,6 +404,14 @@ def offline_training_job(spark, data_dir, group: str = "trainer", topic: str = "
     return report
 
 
+def resumable_training_job(spark, data_dir, topic: str = "iot-data", run_times: tuple[str, ...] = QUARTERS):
+    """The periodic trainer's runs one after the other, each on the messages since the last one's commit."""
+    root = scratch_path(spark, "trainer")
+    for run_at in run_times:
+        resumable.train_next(_t(spark, data_dir, "sensor_messages"), root, run_at, topic)
+    return resumable.training_runs(spark, root)
+
+
 def per_device_apply_job(spark, data_dir):
     """A per-device pandas function (dew point per reading) applied to every device's readings."""
     rows = clean_readings(spark, data_dir).select(*LOG_POSITION, "device_id", "temperature", "humidity")
@@ -499,6 +514,16 @@ def user_anomaly_lookup_job(spark, data_dir, user_id: int | None = None):
     return reports.user_anomaly_lookup(labelled, registry, users)
 
 
+def alert_history_job(spark, data_dir, users: list[int] | None = None):
+    """Stores the alerts of both feeds under their persons, then looks up those of ``users`` (default: everyone)."""
+    registry = _t(spark, data_dir, "device_registry")
+    path = f"{scratch_path(spark, 'alerts')}/history"
+    sensor = alert_table.alerts_by_metric(detect_anomalies_job(spark, data_dir), "sensor", "event_time", METRICS, registry)
+    tracker = alert_table.alerts_by_metric(detect_vital_anomalies_job(spark, data_dir), "tracker", "measured_at", detection.VITAL_FEATURES, registry)
+    alert_table.store_alerts(sensor.unionByName(tracker), path)
+    return alert_table.alerts_of(spark, path, users)
+
+
 def distinct_devices_job(spark, data_dir):
     return reports.distinct_devices(clean_readings(spark, data_dir))
 
@@ -517,6 +542,42 @@ def patient_vitals_daily_job(spark, data_dir):
     )
 
 
+def personal_baseline_job(spark, data_dir, days: int = BASELINE_DAYS):
+    """Stores the unified metrics of both feeds, then sets each person's days beside their own four weeks before."""
+    path = f"{scratch_path(spark, 'metrics')}/unified"
+    unify_metrics_job(spark, data_dir).write.mode("errorifexists").parquet(path)
+    registry, patients = _t(spark, data_dir, "device_registry"), _t(spark, data_dir, "patients")
+    return personal_baseline(spark.read.parquet(path), registry, patients, days)
+
+
+def erase_person_job(spark, data_dir, users: list[int] | None = None):
+    """Fills the stores of readings, vitals, quarantines and models, erases ``users`` from all, counts what is left.
+
+    Default: the owner of the smallest device id that has one.
+    """
+    registry = _t(spark, data_dir, "device_registry")
+    if users is None:
+        first = registry.where("user_id is not null").agg(F.min_by("user_id", "device_id")).first()[0]
+        users = [] if first is None else [first]
+    messages, folder = _t(spark, data_dir, "sensor_messages"), scratch_path(spark, "stores")
+    clean = materialize(clean_readings(spark, data_dir).select(*CLEAN_COLUMNS))
+    vitals = vitals_normalize(_t(spark, data_dir, "vitals_feed"))
+    rows = {
+        "readings": (clean, None),
+        "vitals": (latest_per_key(keyed(vitals)), None),
+        "quarantine": (quarantine_of_devices(messages), BUCKETS),
+        "vitals_quarantine": (unkeyed(vitals), BUCKETS),
+        "models": (detection.fitted_models(_train_part(clean), stored=True), BUCKETS),
+    }
+    devices, left = devices_of(registry, users), []
+    for name, (table, buckets) in rows.items():
+        store = DeviceStore(spark, f"{folder}/{name}", name, buckets)
+        store.fill(table)
+        store.erase(devices)
+        left.append(store.read().groupBy(F.lit(name).alias("store"), F.col("device_id").cast("bigint").alias("device_id")).agg(F.count("*").alias("rows_left")))
+    return reduce(DataFrame.unionByName, left)
+
+
 def vitals_in_context_job(spark, data_dir, max_age_seconds: int = 86_400):
     """Each tracker reading beside the latest room conditions at its owner's sensors, to tell heat from fever."""
     registry = _t(spark, data_dir, "device_registry")

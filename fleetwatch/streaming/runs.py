@@ -27,6 +27,7 @@ from fleetwatch.functions.readings import usable
 from fleetwatch.sources.log import MESSAGE_COLUMNS, MESSAGE_SCHEMA, stream_source
 from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming.ingest import SensorIngest, run_available
+from fleetwatch.streaming.monitor import LiveMonitor
 from fleetwatch.streaming.tables import BatchTable
 
 #: Landed files that one micro-batch takes, at most.
@@ -178,17 +179,32 @@ class ModelUpdateStep:
         self.done.write(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
 
 
+def _first_models(spark, data_dir, model_root):
+    """Fit and store models on the readings before the cut, for a stream to start with."""
+    clean = clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS)
+    before = clean.where(F.col("event_time") < F.lit(DEFAULT_CUT).cast("timestamp"))
+    detection.fit_device_models(_train_part(before), model_root, stored=True)
+
+
 def _scoring_run(spark, data_dir, name):
     root = scratch_path(spark, name)
     model_root = f"{root}/models"
-    clean = clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS)
-    before = clean.where(F.col("event_time") < F.lit(DEFAULT_CUT).cast("timestamp"))
-    detection.fit_device_models(_train_part(before), model_root, stored=True).count()
+    _first_models(spark, data_dir, model_root)
     step = AlertStep(root, model_root, DEFAULT_CUT)
     ingest = _ingest(spark, data_dir, root, [step])
     return ingest.of_stored_copies(step.alerts.read(spark))
 
 
+def live_monitor_run(spark, data_dir, topic: str = "iot-data"):
+    """The main program over the landed log: runs until it is drained, stops, and starts once more for what came since."""
+    root = scratch_path(spark, "monitor")
+    _first_models(spark, data_dir, f"{root}/models")
+    monitor = LiveMonitor(root, f"{root}/models", topic, DEFAULT_CUT)
+    for _ in range(2):
+        monitor.run(_stream(spark, data_dir, "sensor_messages"), lambda query: query.processAllAvailable() or True, "0 seconds")
+    return monitor.outcomes(spark)
+
+
 def stream_score_run(spark, data_dir):
     return _scoring_run(spark, data_dir, "stream_score").drop("batch_id")
 
