@@ -52,6 +52,9 @@ ASIDE_NAMES = frozenset(
     "discussion disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion recommended "
     "related replies reply respond search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters of varying text beside a large template that make an article; titles, names and dates are shorter.
+LEAST_ARTICLE = 40
 #: Elements that end an open paragraph.
 BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -298,6 +301,33 @@ class Wrappers:
         return same
 
 
+def tell_apart(page: Node, same: list[tuple[Node, Node]]) -> bool:
+    """Whether ``page`` holds another article than the page with which it shares the texts ``same``.
+
+    It does if less than half of its text is shared. A container of several blocks without any text that
+    varies may be a large template, so it doesn't count if what stands beside it is an article, not only a
+    heading or a line.
+    """
+    if 2 * sum(len(b.key[1]) for _, b in same) < page.length:
+        return True
+    equal, article = {b.number for _, b in same}, 0
+
+    def beside(node: Node, in_heading: bool) -> tuple[int, int]:
+        nonlocal article
+        in_heading = in_heading or node.tag in HEADINGS
+        length = len(node.key[1])
+        shared = length if node.number in equal else 0
+        article += 0 if in_heading else length - shared
+        blocks = 0
+        for child in node.children():
+            more, also = beside(child, in_heading)
+            length, shared, blocks = length + more, shared + also, blocks + (child.tag not in INLINE)
+        return (0, 0) if blocks > 1 and length == shared else (length, shared)
+
+    length, shared = beside(page, False)
+    return 2 * shared < length and article >= LEAST_ARTICLE
+
+
 def _layout(html: Column) -> Column:
     """A hash of which containers open or close after which; how often doesn't matter."""
     tags = F.transform(F.regexp_extract_all(html, F.lit(CONTAINERS), F.lit(1)), F.lower)
@@ -309,7 +339,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     A text is template if at least 80% of the other articles of the host, or of those in the same layout, have
     it in the same place, and at least three. Pages that share half of their text or more count as one article,
-    as what they share may be the article itself. A page without any text of its own keeps all its article
+    as what they share may be the article itself, unless it stands in a container of its own beside another article. A page without any text of its own keeps all its article
     text. Null or empty pages have an empty text; pages without a URL form a host of their own. Repeated rows
     come back each.
     """
@@ -343,7 +373,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                         if first["html"] == page:
                             continue
                         same = wrappers.shared(tree, first["html"])
-                        if 2 * sum(len(b.key[1]) for _, b in same) < tree.length:
+                        if tell_apart(tree, same):
                             key = name, group, first["part"]
                             seen.update([(*key, VOTES), *((*key, a.number) for a, _ in same)])
         columns = zip(*seen) if seen else [()] * 4

@@ -221,6 +221,17 @@ def test_main_text_keeps_articles_that_a_host_repeats(spark):
     assert all(found[10 + i] == f"Title {i} " + (told if i < 6 else f"Only page {i} tells this.") for i in range(10))
 
 
+def test_main_text_leaves_a_template_larger_than_the_article(spark):
+    # Made up for the test: fixed rules longer than each article; and one article in a container under other titles.
+    rules = "<div>" + "".join(f"<p>Rule {k}: every visitor keeps to this long rule of the house.</p>" for k in range(6)) + "</div>"
+    tale = "<div>" + "".join(f"<p>Paragraph {k} of the same long tale.</p>" for k in range(5)) + "</div>"
+    pages = [(i, "http://rules.example", f"{rules}<h1>Title {i}</h1><p>Only page {i} tells this tale of {i * 7} fish and {i * 3} boats.</p>") for i in range(30)]
+    pages += [(50 + i, "http://copies.example", f"<h1>A long title of page number {i} about the tale</h1><p>By writer {i}</p>{tale}") for i in range(6)]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i} Only page {i} tells this tale of {i * 7} fish and {i * 3} boats." for i in range(30))
+    assert all(found[50 + i].endswith(" ".join(f"Paragraph {k} of the same long tale." for k in range(5))) for i in range(6))
+
+
 def test_main_text_leaves_the_template_of_each_layout(spark):
     # Made up for the test: two layouts with a notice of their own, and a notice that the host's first page lacks.
     note = lambda i: "" if i == 0 else "<p>Seen on nearly all pages</p>"
