@@ -30,19 +30,16 @@ def publish(
 ) -> None:
     """Publish one message per reading, keyed by device, in event-time order per key.
 
-    Messages are hash-partitioned by key (as a keyed producer does) and
-    sorted by event time inside each partition, so one device's messages keep
-    their order within the sink partition that holds them.  ``fmt='kafka'``
-    writes to a broker (``options`` carry ``kafka.bootstrap.servers``); any
-    file format writes one file per sink partition under ``path``.
+    Any file format writes one file per sink partition under ``path``.  Messages are dealt by ranges of key
+    and event time, so a device with very many readings is written by several tasks, each holding a stretch
+    of its time in order.  ``fmt='kafka'`` writes to a broker (``options`` carry ``kafka.bootstrap.servers``),
+    which itself puts all messages of a key into one partition; there one task writes them, to keep their order.
     """
     spark = readings.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        keyed_messages(readings, topic)
-        .repartition(n, "msg_key")
-        .sortWithinPartitions("msg_key", "_event_time", "value")
-    )
+    messages, order = keyed_messages(readings, topic), ["msg_key", "_event_time", "value"]
+    laid_out = messages.repartition(n, "msg_key") if fmt == "kafka" else messages.repartitionByRange(n, *order)
+    laid_out = laid_out.sortWithinPartitions(*order)
     if fmt == "kafka":
         laid_out.select("topic", F.col("msg_key").alias("key"), "value").write.format("kafka").options(
             **(options or {})

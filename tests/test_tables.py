@@ -1,7 +1,12 @@
+from collections import Counter
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.readings import METRICS
 from fleetwatch.operators import lake
 from fleetwatch.operators import models as model_table
+from fleetwatch.operators.publish import publish
 from fleetwatch.operators.readings import CLEAN_COLUMNS, LOG_POSITION, READING_COLUMNS, dedupe_readings
 from fleetwatch.plans import detection
 from fleetwatch.sources.tables import read_table
@@ -80,3 +85,50 @@ def test_replaced_versions_follow_the_runs(spark, small_dir, scratch):
         want = v1 if device in set(first.device_id) else None
         got = replaced.loc[device, "replaced_version"]
         assert (got == want) if want is not None else (got != got or got is None)
+
+
+def _files_per_folder(table):
+    return Counter(f.rsplit("/", 1)[0] for f in table.inputFiles())
+
+
+def test_compaction_and_tiers_plan_files_by_size(spark, scratch):
+    # Made-up readings: one device with nearly all rows, and small ones spread over many files.
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 100 < 95, 1).otherwise(F.col("id") % 100).cast("int").alias("device_id"),
+        F.timestamp_seconds(F.lit(1704067200) + F.col("id") % 3 * 86400).alias("event_time"), F.rand(1).alias("temperature"),
+    ).repartition(6)
+    rows.write.partitionBy("device_id").parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw").select(*rows.columns)
+    before = lake.write_snapshot(raw, f"{scratch}/t", "t_files", ["device_id"], ["event_time"])
+    # As for a table of many blocks: a folder is divided between the tasks that read it.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1k"}
+    usual = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        after = lake.compact(spark, "t_files", f"{scratch}/t", ["device_id"], ["event_time"])
+        assert _same_rows(after, before)
+        files = _files_per_folder(after)
+        hot = [n for folder, n in files.items() if folder.endswith("device_id=1")]
+        assert len(files) == 6 and sum(files.values()) == 5 + hot[0] and hot[0] > 1
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    tiers = lake.retention_tiering(rows, "2024-07-02", f"{scratch}/tiers")
+    assert set(_files_per_folder(tiers).values()) == {1} and {r.tier for r in tiers.select("tier").distinct().collect()} == {"hot", "cold"}
+
+
+def test_a_busy_device_is_published_by_several_tasks(spark, scratch):
+    # Made-up readings, half of them of one device.
+    readings = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50).cast("int").alias("device_id"),
+        F.timestamp_seconds(F.lit(1704067200) + F.xxhash64("id") % 100_000).alias("event_time"), *[F.rand(k).alias(m) for k, m in enumerate(METRICS)],
+    )
+    publish(readings, "t", path=f"{scratch}/sink", partitions=8)
+    sink = spark.read.parquet(f"{scratch}/sink").select("*", F.input_file_name().alias("file"), F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long").alias("at"))
+    by_file = {}
+    for r in sink.collect():
+        by_file.setdefault((r.file, bytes(r.msg_key)), []).append(r.at)
+    busy = sorted(own for (_, key), own in by_file.items() if key == b"7")
+    assert len(busy) >= 3 and max(map(len, busy)) < 1000 and sum(map(len, by_file.values())) == 4000
+    assert all(own == sorted(own) for own in by_file.values()) and all(a[-1] <= b[0] for a, b in pairwise(busy))
