@@ -18,28 +18,33 @@ def metric_values(labelled: DataFrame, metrics: tuple[str, ...], keep: list[str]
     return labelled.select(*keep, F.explode(pairs).alias("pair")).select(*keep, "pair.*")
 
 
-def value_shares(labelled: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-    """(device_id, metric, value, below, above) for each flagged value.
+def rows_below(counts: DataFrame, own: list[str]) -> DataFrame:
+    """Counts of equal values (columns ``own``, ``value``, ``n``) with ``lower``, the rows of ``own`` with a smaller value, and ``total``.
 
-    ``below`` and ``above`` are the exact shares of the device's rows, flagged or not, with a smaller and
-    with a greater value. Equal values are counted before the shuffle; the counts of all lower steps and of
-    the lower values within the step add up to the rows below.
+    The counts of all lower steps and of the lower values within the step add up to the rows below.
     """
-    own = ["device_id", "metric"]
-    values = metric_values(labelled, metrics, ["device_id", "is_anomaly"])
-    counts = materialize(
-        values.groupBy(*own, "value").agg(F.count("*").alias("n"), F.max("is_anomaly").alias("flagged"))
-        .withColumn("step", F.rint(F.col("value") * STEPS_PER_UNIT)), "values",
-    )
+    counts = counts.withColumn("step", F.rint(F.col("value") * STEPS_PER_UNIT))
     before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     steps = counts.groupBy(*own, "step").agg(F.sum("n").alias("n"))
     steps = steps.select(
         *own, "step", before(Window.partitionBy(*own).orderBy("step")).alias("lower_steps"), F.sum("n").over(Window.partitionBy(*own)).alias("total")
     )
-    ranked = counts.withColumn("lower", before(Window.partitionBy(*own, "step").orderBy("value"))).where("flagged")
-    lower = F.col("lower_steps") + F.col("lower")
-    return ranked.join(steps, [*own, "step"]).select(
-        *own, "value", (lower / F.col("total")).alias("below"), ((F.col("total") - lower - F.col("n")) / F.col("total")).alias("above")
+    ranked = counts.withColumn("within", before(Window.partitionBy(*own, "step").orderBy("value")))
+    return ranked.join(steps, [*own, "step"]).withColumn("lower", F.col("lower_steps") + F.col("within")).drop("step", "lower_steps", "within")
+
+
+def value_shares(labelled: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+    """(device_id, metric, value, below, above) for each flagged value.
+
+    ``below`` and ``above`` are the exact shares of the device's rows, flagged or not, with a smaller and
+    with a greater value. Equal values are counted before the shuffle.
+    """
+    own = ["device_id", "metric"]
+    values = metric_values(labelled, metrics, ["device_id", "is_anomaly"])
+    counts = materialize(values.groupBy(*own, "value").agg(F.count("*").alias("n"), F.max("is_anomaly").alias("flagged")), "values")
+    lower, total = F.col("lower"), F.col("total")
+    return rows_below(counts, own).where("flagged").select(
+        *own, "value", (lower / total).alias("below"), ((total - lower - F.col("n")) / total).alias("above")
     )
 
 

@@ -10,6 +10,7 @@ shared storage on a cluster.
 
 from __future__ import annotations
 
+import secrets
 import time
 from functools import reduce
 
@@ -25,6 +26,7 @@ from fleetwatch.operators import models as model_table
 from fleetwatch.operators.baseline import BASELINE_DAYS, personal_baseline
 from fleetwatch.operators.context import vitals_in_context
 from fleetwatch.operators.erasure import BUCKETS, DeviceStore, devices_of
+from fleetwatch.operators.people import peer_comparison, research_export
 from fleetwatch.operators.publish import publish
 from fleetwatch.operators.forest import filter_anomalies
 from fleetwatch.operators.mqtt import mqtt_ingest, payload_quarantine, topic_filter
@@ -550,6 +552,21 @@ def personal_baseline_job(spark, data_dir, days: int = BASELINE_DAYS):
     return personal_baseline(spark.read.parquet(path), registry, patients, days)
 
 
+def peer_comparison_job(spark, data_dir):
+    """Each person's usual vitals among people of their sex and age group."""
+    registry, patients = _t(spark, data_dir, "device_registry"), _t(spark, data_dir, "patients")
+    return peer_comparison(current_vitals(spark, data_dir), registry, patients)
+
+
+def research_export_job(spark, data_dir, secret: str | None = None, k: int = 5):
+    """Writes all vitals under pseudonyms and reads the export back; without a ``secret``, one is drawn and forgotten."""
+    registry, patients = _t(spark, data_dir, "device_registry"), _t(spark, data_dir, "patients")
+    path = f"{scratch_path(spark, 'export')}/vitals"
+    exported = research_export(current_vitals(spark, data_dir), registry, patients, secret or secrets.token_hex(32), k)
+    exported.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def erase_person_job(spark, data_dir, users: list[int] | None = None):
     """Fills the stores of readings, vitals, quarantines and models, erases ``users`` from all, counts what is left.
 
