@@ -99,14 +99,14 @@ def test_compaction_and_tiers_plan_files_by_size(spark, scratch):
     ).repartition(6)
     rows.write.partitionBy("device_id").parquet(f"{scratch}/raw")
     raw = spark.read.parquet(f"{scratch}/raw").select(*rows.columns)
-    before = lake.write_snapshot(raw, f"{scratch}/t", "t_files", ["device_id"], ["event_time"])
+    before = lake.write_snapshot(raw, f"{scratch}/t", "default.t_files", ["device_id"], ["event_time"])
     # As for a table of many blocks: a folder is divided between the tasks that read it.
     small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1k"}
     usual = {name: spark.conf.get(name) for name in small}
     for name, value in small.items():
         spark.conf.set(name, value)
     try:
-        after = lake.compact(spark, "t_files", f"{scratch}/t", ["device_id"], ["event_time"])
+        after = lake.compact(spark, "default.t_files", f"{scratch}/t", ["device_id"], ["event_time"])
         assert _same_rows(after, before)
         files = _files_per_folder(after)
         hot = [n for folder, n in files.items() if folder.endswith("device_id=1")]
