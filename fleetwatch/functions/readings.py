@@ -48,6 +48,13 @@ def parse_value(value: Column) -> tuple[Column, Column]:
     return text, F.when(one_value, typed)
 
 
+def parse_whole(text: Column, kind: str) -> Column:
+    """``text`` parsed as one JSON value of the SQL type ``kind``; null if it is another kind of value or more than one."""
+    alone = F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"end__":1}')), f"message {kind}, end__ INT, {_BAD} STRING", _OPTS)
+    listed = F.from_json(F.concat(F.lit('{"message":['), text, F.lit('],"end__":1}')), LISTED_SCHEMA, _OPTS)
+    return F.when((alone["end__"] == 1) & (listed["end__"] == 1) & (F.size(listed["message"]) == 1), alone["message"])
+
+
 def decode_fields(value: Column, text: Column, typed: Column) -> dict[str, Column]:
     """Expressions for the decoded fields, given the value, its text and its parsed struct.
 

@@ -99,6 +99,17 @@ def latest_models(spark: SparkSession, root: str, key: str = "device_id") -> Dat
     return models.join(newest, [key, "model_version"], "left_semi")
 
 
+def choose_versions(choices: DataFrame, root: str, run: int) -> None:
+    """Record in ``run`` which version (``current_version``) of its model each device is to use from now on."""
+    choices.select("device_id", F.col("current_version").alias("model_version"), F.lit(run).cast("bigint").alias("run")).write.mode("append").parquet(f"{root.rstrip('/')}/choices")
+
+
+def chosen_models(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's model in the version last chosen for it."""
+    chosen = spark.read.parquet(f"{root.rstrip('/')}/choices").groupBy("device_id").agg(F.max_by("model_version", "run").alias("model_version"))
+    return read_models(spark, root).join(chosen, ["device_id", "model_version"], "left_semi")
+
+
 def replaced_versions(spark: SparkSession, root: str, key: str = "device_id") -> DataFrame:
     """Per device: its current committed version and the one it replaced (null if none).
 

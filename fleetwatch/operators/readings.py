@@ -142,24 +142,26 @@ def clean_of(parsed: DataFrame) -> DataFrame:
     return dedupe_messages(parsed.where(F.col("reason").isNull()), F.col("value_sha")).select(*CLEAN_COLUMNS)
 
 
-def dedupe_messages(usable: DataFrame, value_sha: Column | None = None) -> DataFrame:
+def dedupe_messages(usable: DataFrame, value_sha: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Keep one message per distinct value: earliest broker time, then smallest log position.
 
     Decoded fields are a function of the value, so the aggregation groups on a
     SHA-256 of the bytes (a fixed 32-byte key instead of the whole message) and
     carries only the winning position.  Partial aggregation collapses copies
     before the shuffle; no device-keyed exchange is involved, so a hot device
-    does not skew it.  Struct ordering compares strings by bytes.
+    does not skew it.  Struct ordering compares strings by bytes.  Columns to
+    ``carry`` must follow from the value, too.
     """
     first = F.min(F.struct("broker_time", *LOG_POSITION)).alias("first")
     value_sha = F.sha2(F.col("value"), 256) if value_sha is None else value_sha
     picked = usable.groupBy(value_sha.alias("value_sha")).agg(
-        first, *[F.first(c).alias(c) for c in READING_COLUMNS]
+        first, *[F.first(c).alias(c) for c in (*READING_COLUMNS, *carry)]
     )
     return picked.select(
         *[F.col(f"first.{c}").alias(c) for c in LOG_POSITION],
         F.col("first.broker_time").alias("broker_time"),
         *READING_COLUMNS,
+        *carry,
     )
 
 

@@ -35,6 +35,8 @@ from fleetwatch.operators.training import test_size, train_test_split
 SENSOR_FOREST = ForestParams(features=METRICS)
 VITAL_FEATURES = ("heart_rate", "systolic", "diastolic", "temperature")
 VITAL_FOREST = ForestParams(features=VITAL_FEATURES)
+VITAL_IDS = ["device_id", "measured_at"]
+VITAL_COLUMNS = [*VITAL_IDS, *VITAL_FEATURES]
 
 SENSOR_KEY = "device_id"
 SENSOR_IDS = list(LOG_POSITION)
@@ -167,8 +169,14 @@ def predict_with_models(
     params: ForestParams = SENSOR_FOREST,
 ) -> DataFrame:
     """Label rows with their device's latest committed model; null without a model."""
-    spark = rows.sparkSession
-    models = model_table.latest_models(spark, model_root, key)
+    models = model_table.latest_models(rows.sparkSession, model_root, key)
+    return label_with_models(rows, models, key, id_cols, params)
+
+
+def label_with_models(
+    rows: DataFrame, models: DataFrame | None, key: str = SENSOR_KEY, id_cols: list[str] = SENSOR_IDS, params: ForestParams = SENSOR_FOREST
+) -> DataFrame:
+    """Label rows with the given ``models``, at most one per ``key``; null without a model."""
     rows = materialize(rows)
     counts = device_counts(rows, key)
     n_keys = counts.count()
@@ -227,13 +235,15 @@ def holdout_evaluation(clean: DataFrame, model_root: str, share: float = 0.2) ->
     return out.withColumn("flag_rate", rate)
 
 
+def labelled_vitals(vitals: DataFrame) -> DataFrame:
+    """The tracker rows that can be labelled: those with a device, a time and four finite vitals."""
+    return usable_rows(vitals.select(*VITAL_COLUMNS), "device_id", VITAL_FEATURES).where(F.col("measured_at").isNotNull())
+
+
 def detect_vital_anomalies(vitals: DataFrame, params: ForestParams = VITAL_FOREST) -> DataFrame:
     """Flag deduplicated tracker rows unusual for their own device on four vitals."""
-    cols = ["device_id", "measured_at", *VITAL_FEATURES]
-    rows = materialize(usable_rows(vitals.select(*cols), "device_id", VITAL_FEATURES))
-    rows = rows.where(F.col("measured_at").isNotNull())
-    out = fit_and_label(rows, "device_id", ["device_id", "measured_at"], params)
-    return out.rows.select(*cols, "is_anomaly")
+    out = fit_and_label(materialize(labelled_vitals(vitals)), "device_id", VITAL_IDS, params)
+    return out.rows.select(*VITAL_COLUMNS, "is_anomaly")
 
 
 __all__ = [

@@ -23,10 +23,12 @@ from fleetwatch.functions.vitals import parse_device_id
 from fleetwatch.operators import alerts as alert_table
 from fleetwatch.operators import lake, reports
 from fleetwatch.operators import models as model_table
-from fleetwatch.operators.baseline import BASELINE_DAYS, personal_baseline
+from fleetwatch.operators.baseline import BASELINE_DAYS, level_shifts, personal_baseline
 from fleetwatch.operators.context import vitals_in_context
 from fleetwatch.operators.erasure import BUCKETS, DeviceStore, devices_of
+from fleetwatch.operators.fields import payload_fields
 from fleetwatch.operators.people import peer_comparison, research_export
+from fleetwatch.operators.profiles import chat_profiles, store_profiles
 from fleetwatch.operators.publish import publish
 from fleetwatch.operators.forest import filter_anomalies
 from fleetwatch.operators.mqtt import mqtt_ingest, payload_quarantine, topic_filter
@@ -46,6 +48,7 @@ from fleetwatch.operators.readings import (
     quarantined,
     training_cap,
 )
+from fleetwatch.operators.recovery import recover_into_history
 from fleetwatch.operators.unify import plausibility_check, unify_metrics
 from fleetwatch.operators.vitals import (
     VITAL_COLUMNS,
@@ -56,7 +59,7 @@ from fleetwatch.operators.vitals import (
     vitals_dedupe,
     vitals_normalize,
 )
-from fleetwatch.plans import detection, resumable
+from fleetwatch.plans import detection, monthly, promotion, resumable
 from fleetwatch.plans.apply import per_device_apply, reading_dew_point
 from fleetwatch.sources.log import consumed_offsets, replay_source
 from fleetwatch.sources.tables import read_table
@@ -113,6 +116,20 @@ def quarantine_bad_messages_job(spark, data_dir):
     return unusable
 
 
+def recover_quarantined_job(spark, data_dir, table: str = "quarantined_messages"):
+    """Stores readings and quarantine, then moves the messages that can be repaired from one to the other."""
+    folder = scratch_path(spark, "recovery")
+    unusable, clean = _set_aside(_t(spark, data_dir, "sensor_messages"), folder)
+    lake.write_partitioned(clean, f"{folder}/readings", ["device_id"], ["event_time"])
+    lake.write_snapshot(unusable, f"{folder}/{table}", table, ["reason"], ["broker_time"])
+    return recover_into_history(spark, table, f"{folder}/{table}", f"{folder}/readings")
+
+
+def payload_fields_job(spark, data_dir):
+    """Every field that devices put into their messages, with its kinds of value."""
+    return payload_fields(_t(spark, data_dir, "sensor_messages"))
+
+
 def dedupe_readings_job(spark, data_dir):
     return clean_readings(spark, data_dir)
 
@@ -382,6 +399,15 @@ def predict_with_models_job(spark, data_dir, cut: str = DEFAULT_CUT):
     return detection.predict_with_models(clean.where(F.col("event_time") >= cut_ts), root)
 
 
+def promote_models_job(spark, data_dir, old_cut: str = DEFAULT_CUT, new_cut: str = QUARTERS[2]):
+    """Models trained up to two instants, tried against one another on the readings after both."""
+    root = scratch_path(spark, "models")
+    clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
+    before = lambda cut: _train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp")))
+    old, new = [promotion.train_version(before(cut), root) for cut in (old_cut, new_cut)]
+    return promotion.promote(clean.where(F.col("event_time") >= F.lit(new_cut).cast("timestamp")), root, old, new)
+
+
 def holdout_evaluation_job(spark, data_dir):
     return detection.holdout_evaluation(clean_readings(spark, data_dir), scratch_path(spark, "models"))
 
@@ -424,6 +450,11 @@ def detect_vital_anomalies_job(spark, data_dir):
     return detection.detect_vital_anomalies(current_vitals(spark, data_dir))
 
 
+def personal_vital_alerts_job(spark, data_dir):
+    """Each month's vitals labelled by a model of the person's earlier months; models and alerts are stored."""
+    return monthly.personal_vital_alerts(current_vitals(spark, data_dir), _t(spark, data_dir, "device_registry"), scratch_path(spark, "monthly"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -552,6 +583,22 @@ def personal_baseline_job(spark, data_dir, days: int = BASELINE_DAYS):
     return personal_baseline(spark.read.parquet(path), registry, patients, days)
 
 
+def level_shifts_job(spark, data_dir, min_days: int = 7):
+    """The day on which each person's normal level of a metric moved most."""
+    return level_shifts(personal_baseline_job(spark, data_dir), _t(spark, data_dir, "metric_catalog"), min_days)
+
+
+def chat_profiles_job(spark, data_dir, as_of: str = DEFAULT_AS_OF, days: int = 90):
+    """One stored record per person with their latest metrics, usual range and number of recent alerts."""
+    labelled = [
+        detect_anomalies_job(spark, data_dir).select("device_id", "event_time", "is_anomaly"),
+        detect_vital_anomalies_job(spark, data_dir).select("device_id", F.col("measured_at").alias("event_time"), "is_anomaly"),
+    ]
+    registry, patients = _t(spark, data_dir, "device_registry"), _t(spark, data_dir, "patients")
+    profiles = chat_profiles(unify_metrics_job(spark, data_dir), labelled[0].union(labelled[1]), registry, patients, as_of, days)
+    return store_profiles(profiles, f"{scratch_path(spark, 'profiles')}/people")
+
+
 def peer_comparison_job(spark, data_dir):
     """Each person's usual vitals among people of their sex and age group."""
     registry, patients = _t(spark, data_dir, "device_registry"), _t(spark, data_dir, "patients")

@@ -1,4 +1,4 @@
-"""Daily levels against a walk over the days before, over gaps and clock changes."""
+"""Daily levels and their shifts against plain walks over the days."""
 
 import datetime as dt
 import random
@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from fleetwatch.operators.baseline import personal_baseline
+from fleetwatch.operators.baseline import level_shifts, personal_baseline
 
 
 def test_means_of_the_days_before(spark):
@@ -36,3 +36,27 @@ def test_means_of_the_days_before(spark):
             assert r.mean_value == pytest.approx(sum(values) / len(values))
             assert r.baseline_mean == (pytest.approx(sum(before) / len(before)) if before else None)
     assert any(r.baseline_readings == 0 for r in found.values())
+
+
+def test_shift_is_the_best_of_all_splits(spark):
+    rng = random.Random(3)
+    start, rows = dt.date(2024, 1, 1), []
+    for user in range(40):
+        level, days = rng.choice([0.0, 3.0]), sorted(rng.sample(range(90), rng.choice([5, 13, 14, 15, 60])))
+        for i, day in enumerate(days):
+            value = 5.0 if user % 9 == 0 else 10 + rng.random() + level * (i > len(days) / 3)
+            rows.append((user, "a", start + dt.timedelta(days=day), rng.choice([value, value, 500.0]) if user % 4 == 0 else value))
+    rows += [(99, "a", start + dt.timedelta(days=i), float(i in (9, 10))) for i in range(20)]
+    catalog = spark.createDataFrame([("a", 0.0, 100.0), ("a", 0.0, 100.0)], "metric string, plausible_min double, plausible_max double")
+    baseline = spark.createDataFrame(rows, "user_id long, metric string, day date, mean_value double")
+    squares = lambda x: sum((v - sum(x) / len(x)) ** 2 for v in x)
+    want = {}
+    for user in {r[0] for r in rows}:
+        own = sorted((day, round(v, 6)) for u, _, day, v in rows if u == user and v <= 100)
+        values = [v for _, v in own]
+        if len(own) >= 14 and len(set(values)) > 1:
+            gains = {k: round(1 - (squares(values[:k]) + squares(values[k:])) / squares(values), 9) for k in range(7, len(own) - 6)}
+            k = max(gains, key=lambda k: (gains[k], -k))
+            want[user] = (own[k][0], k, len(own) - k, *map(pytest.approx, (sum(values[:k]) / k, sum(values[k:]) / (len(own) - k), gains[k])))
+    found = {r.user_id: tuple(r[2:]) for r in level_shifts(baseline, catalog).collect()}
+    assert found == want and 9 < len(found) < 41
