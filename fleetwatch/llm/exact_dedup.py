@@ -91,14 +91,9 @@ def bucket_of(digest, buckets: int):
     return F.pmod(F.xxhash64(digest), F.lit(buckets))
 
 
-def build_index(rows: DataFrame, buckets: int, least: int = 1) -> DataFrame:
-    """Index over the distinct digests that ``rows`` hold at least ``least`` times.
-
-    The row with the largest id wins; a null id loses to any other.
-    """
-    distinct = rows.groupBy("digest").agg(
-        F.coalesce(F.max("id"), F.lit(NO_ID)).alias("winner"), F.count("*").alias("size")
-    ).where(F.col("size") >= least)
+def build_index(rows: DataFrame, buckets: int) -> DataFrame:
+    """Index over the distinct digests of ``rows``. The row with the largest id wins; a null id loses to any other."""
+    distinct = rows.groupBy("digest").agg(F.coalesce(F.max("id"), F.lit(NO_ID)).alias("winner"), F.count("*").alias("size"))
     return distinct.withColumn("bucket", bucket_of("digest", buckets)).groupBy("bucket").applyInPandas(_build, INDEX_SCHEMA)
 
 
@@ -141,35 +136,32 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``doc_id``, ``keep_id`` (largest id among equal texts), ``group_size``, ``kept`` and
     ``text_sha256``. ``history`` holds earlier documents with the same columns: texts known there are
-    repeats whatever their id, and keep_id is the earlier winner. Without it, ``docs`` is its own
-    history: each digest that it holds more than once is indexed, and the rest form groups of one.
+    repeats whatever their id, and keep_id is the earlier winner; group_size then counts the earlier rows.
+    Without it, the half of ``docs`` with the larger ids is the history of the other half: a text found
+    there has its winner there. Texts that the history lacks are grouped among themselves.
 
     Null and empty texts are equal. A null id loses to any other and, if it alone holds a text, stays
     with a null keep_id. Rows repeated with their id are all marked kept when that id wins. An empty
     table gives an empty result; other columns are ignored.
     """
     rows = materialize(digest_rows(docs, id_col, text_col), "digests")
-    known = rows if history is None else materialize(digest_rows(history, id_col, text_col), "digests")
-    buckets = max(1, -(-known.count() // BUCKET_DIGESTS))
-    found = match(rows, build_index(known, buckets, least=2 if history is None else 1), buckets)
-    winner = F.when(F.col("winner") != NO_ID, F.col("winner"))
     if history is None:
-        member = F.col("winner").isNotNull()
-        out = found.select(
-            "id", F.when(member, winner).otherwise(F.col("id")).alias("keep_id"),
-            F.coalesce("size", F.lit(1)).alias("size"), "digest", F.lit(False).alias("repeat"),
-        )
+        middle = rows.agg(F.percentile_approx("id", 0.5)).first()[0]
+        known_row = F.coalesce(F.col("id") >= F.lit(middle).cast("long"), F.lit(False))
+        known = rows.where(known_row)
     else:
-        found = materialize(found, "matches")
-        others = found.where("winner is null").select("id", "digest")
-        groups = others.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
-        out = found.where("winner is not null").select(
-            "id", winner.alias("keep_id"), "size", "digest", F.lit(True).alias("repeat")
-        ).unionByName(others.join(groups, "digest").withColumn("repeat", F.lit(False)))
-    return out.select(
-        F.col("id").alias("doc_id"), "keep_id", F.col("size").alias("group_size"),
-        (~F.col("repeat") & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        known_row, known = F.lit(False), materialize(digest_rows(history, id_col, text_col), "digests")
+    buckets = max(1, -(-known.count() // BUCKET_DIGESTS))
+    found = materialize(match(rows, build_index(known, buckets), buckets), "matches")
+    member = F.col("winner").isNotNull()
+    # Members from outside the history add to its group sizes; the others form groups of their own.
+    asking = found.where(~known_row) if history is None else found.where(~member)
+    groups = asking.groupBy("digest").agg(F.max("id").alias("newest"), F.count("*").alias("n"))
+    repeat = member if history is not None else F.lit(False)
+    keep_id = F.when(member, F.when(F.col("winner") != NO_ID, F.col("winner"))).otherwise(F.col("newest"))
+    return found.join(groups, "digest", "left").select(
+        F.col("id").alias("doc_id"), keep_id.alias("keep_id"), (F.coalesce("size", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("group_size"),
+        (~repeat & F.col("id").eqNullSafe(keep_id)).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 

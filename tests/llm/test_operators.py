@@ -70,6 +70,16 @@ def test_exact_duplicates_of_a_history(spark):
     assert found == {(20, 9, False), (21, 22, False), (22, 22, True), (None, None, True)}
 
 
+def test_the_index_decides_who_wins(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "same" if i % 3 else f"only {i}") for i in range(40)], "doc_id long, text string")
+    keep = lambda: {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert keep() == {i: (38, 26) if i % 3 else (i, 1) for i in range(40)}
+    # With an index that knows nothing, only the earlier half is searched for a winner.
+    build = exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda rows, buckets: build(rows.limit(0), buckets))
+    assert keep()[38] == (17, 12)
+
+
 def test_perfect_hash_has_no_gaps_and_no_strangers():
     words = np.random.default_rng(1).integers(0, 1 << 63, (3000, 4)).astype(np.uint64)
     levels, slots = exact_dedup.build_hash(words[:2000])
