@@ -1,7 +1,7 @@
-"""Tables from which single devices can be erased without rewriting the rest.
+"""Tables in which the rows of single devices can be erased or merged without rewriting the rest.
 
 A ``DeviceStore`` is a catalog table whose folders hold the rows of one device or of a bucket of devices.
-Erasing writes the other rows of the folders concerned anew, then points the table's partitions at the new
+A change writes the folders concerned anew, then points the table's partitions at the new
 folders.  Readers see a folder as it was or as it is, never half of it.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,7 @@ class DeviceStore:
     def fill(self, rows: DataFrame) -> None:
         """Store ``rows`` and declare the table over them."""
         self.columns = rows.columns
-        if self.buckets is not None:
-            rows = rows.withColumn("part", F.pmod(F.col(self.key), F.lit(self.buckets)).cast("int"))
+        rows = self._with_part(rows)
         path = f"{self.root}/{time.time_ns()}"
         lake.write_partitioned(rows, path, [self.part], [self.key])
         lake.create_external_table(self.spark, self.table, path, rows.schema, [self.part])
@@ -45,6 +45,9 @@ class DeviceStore:
         self.written = {}
         self.first = path
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows if self.buckets is None else rows.withColumn("part", F.pmod(F.col(self.key), F.lit(self.buckets)).cast("int"))
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table).select(*self.columns)
 
@@ -56,13 +59,36 @@ class DeviceStore:
         """
         own = F.col(self.key).isin([int(d) for d in set(devices)])
         stored = self.spark.table(self.table)
-        parts = [row[0] for row in stored.where(own).select(self.part).distinct().collect()]
+        parts = self._parts_of(stored.where(own))
+        if parts:
+            self._replace(parts, stored.where(F.col(self.part).isin(parts) & ~F.coalesce(own, F.lit(False))))
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge the rows of ``batch``, each with a device, into the folders of their devices.
+
+        ``combine(stored, batch)`` gives the rows to keep, from those of the folders concerned and the new ones.
+        With a folder for each device, a batch must be of few devices.
+        """
+        stored = self.spark.table(self.table)
+        parts = self._parts_of(self._with_part(batch))
         if not parts:
             return
+        old = stored.where(F.col(self.part).isin(parts))
+        known = self._parts_of(old)
+        for part in set(parts) - set(known):
+            # A new folder appears empty first, then with its rows.
+            self.spark.sql(f"ALTER TABLE `{self.table}` ADD IF NOT EXISTS PARTITION (`{self.part}`={part}) LOCATION '{self.first}/{self.part}={part}'")
+        self._replace(parts, self._with_part(combine(old.select(*self.columns), batch.select(*self.columns))))
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.part).distinct().collect()]
+
+    def _replace(self, parts: list[int], rows: DataFrame) -> None:
+        """Give the folders ``parts`` the content ``rows``; one without rows is dropped."""
         path = f"{self.root}/{time.time_ns()}_{uuid.uuid4().hex[:6]}"
-        left = stored.where(F.col(self.part).isin(parts) & ~F.coalesce(own, F.lit(False)))
-        lake.write_partitioned(left, path, [self.part], [self.key])
-        kept = {row[0] for row in self.spark.read.schema(stored.schema).parquet(path).select(self.part).distinct().collect()}
+        schema = self.spark.table(self.table).schema
+        lake.write_partitioned(rows, path, [self.part], [self.key])
+        kept = set(self._parts_of(self.spark.read.schema(schema).parquet(path)))
         for part in parts:
             where = f"`{self.table}` PARTITION (`{self.part}`={part})"
             if part in kept:

@@ -509,14 +509,19 @@ def fault_recall(labelled: DataFrame, faults: DataFrame) -> DataFrame:
     """Per fault kind: reported faults, those with readings, those with a flagged one, and flags inside and outside.
 
     A reading lies in a fault of its device from ``started_at`` to ``ended_at``, both included; without an
-    end the fault is still open. Rows outside all faults are counted as a device's total less those
-    inside, so only readings within faults are joined and stored.
+    end the fault is still open. A reading is compared only with the faults of its device that touch its day.
+    Rows outside all faults are counted as a device's total less those inside, so only readings within
+    faults are stored.
     """
     fault = ["device_id", "fault_kind", "started_at", "ended_at"]
     faults = faults.select(F.col("device_id").cast("bigint").alias("device_id"), *fault[1:]).groupBy(*fault).agg(F.count("*").alias("copies"))
     rows = labelled.select(*LOG_POSITION, F.col("device_id").cast("bigint").alias("device_id"), "event_time", "is_anomaly")
     during = F.col("event_time").between(F.col("started_at"), F.coalesce("ended_at", "event_time"))
-    inside = materialize(rows.join(faults, "device_id").where(during), "in-faults")
+    day = lambda at: F.floor(F.unix_seconds(at) / 86_400)
+    dated = rows.withColumn("_day", day(F.col("event_time")))
+    touches = F.col("_day").between(day(F.col("started_at")), F.coalesce(day(F.col("ended_at")), "_day"))
+    by_day = dated.select("device_id", "_day").distinct().join(faults, "device_id").where(touches)
+    inside = materialize(dated.join(by_day, ["device_id", "_day"]).where(during).drop("_day"), "in-faults")
     flagged = F.max(F.col("is_anomaly").cast("int")).alias("flagged")
     seen = inside.groupBy(*fault, "copies").agg(flagged)
     by_kind = inside.groupBy("fault_kind", *LOG_POSITION).agg(flagged)

@@ -290,18 +290,13 @@ def retention_tiering_job(spark, data_dir, as_of: str = "2024-12-31"):
 
 
 def lake_merge_upsert_job(spark, data_dir, cut: str = DEFAULT_CUT, table: str = "vitals_history"):
-    """Build the history up to ``cut``, then merge the later pulls into it as a new snapshot."""
+    """Stores the history up to ``cut``, then merges the later pulls into it; only folders with devices among them are rewritten."""
     normalized = keyed(vitals_normalize(_t(spark, data_dir, "vitals_feed")))
     cut_ts = F.lit(cut).cast("timestamp")
-    folder = scratch_path(spark, "vitals_merge")
-    lake.write_snapshot(
-        latest_per_key(normalized.where(F.col("fetched_at") <= cut_ts)),
-        f"{folder}/{table}", table, ["device_id"], ["measured_at"],
-    )
-    batch = normalized.where(F.col("fetched_at") > cut_ts)
-    merged = merge_upsert(spark.table(table), batch)
-    out = lake.write_snapshot(merged, f"{folder}/{table}", table, ["device_id"], ["measured_at"])
-    return out.select(*[c for c in VITAL_COLUMNS if c != "source_app"])
+    history = DeviceStore(spark, f"{scratch_path(spark, 'vitals_merge')}/{table}", table, BUCKETS)
+    history.fill(latest_per_key(normalized.where(F.col("fetched_at") <= cut_ts)))
+    history.merge(normalized.where(F.col("fetched_at") > cut_ts), merge_upsert)
+    return history.read().select(*[c for c in VITAL_COLUMNS if c != "source_app"])
 
 
 # ---------------------------------------------------------------- models

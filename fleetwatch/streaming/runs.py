@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwatch.config import scratch_path
+from fleetwatch.config import materialize, scratch_path
 from fleetwatch.functions.readings import METRICS
 from fleetwatch.functions.timeparts import utc_date
 from fleetwatch.operators import models as model_table
@@ -28,6 +28,7 @@ from fleetwatch.sources.log import MESSAGE_COLUMNS, MESSAGE_SCHEMA, stream_sourc
 from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming.ingest import SensorIngest, run_available
 from fleetwatch.streaming.monitor import LiveMonitor
+from fleetwatch.streaming.samples import DeviceSamples
 from fleetwatch.streaming.tables import BatchTable
 
 #: Landed files that one micro-batch takes, at most.
@@ -159,23 +160,26 @@ class RefitStep:
 
 
 class ModelUpdateStep:
-    """Refit the devices seen in a batch from their whole stored history."""
+    """Refit the devices seen in a batch on an even sample of all their readings so far.
 
-    def __init__(self, ingest_root: str, model_root: str):
+    A device's sample is of all readings until it has more than a forest can use.
+    """
+
+    def __init__(self, root: str, model_root: str, size: int = detection.SENSOR_FOREST.sample_cap):
         self.model_root = model_root
-        self.ingest_root = ingest_root
+        self.samples = DeviceSamples(f"{root}/samples", size)
         self.done = BatchTable(f"{model_root}/batches", T.StructType([T.StructField("batch_id", T.LongType())]))
 
     def __call__(self, fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
         if self.done.is_committed(spark, batch_id):
             return
-        seen = fresh.select("device_id").distinct()
-        history = SensorIngest(self.ingest_root).clean(spark)
-        # No hint: the batch's device list is broadcast only if Spark measures it as small.
-        rows = history.join(seen, "device_id", "left_semi").select(*LOG_POSITION, *READING_COLUMNS)
+        # A better copy of a stored reading adds nothing to it.
+        new = fresh.where(~F.col("replaces"))
+        self.samples.add(new, batch_id)
+        rows = materialize(self.samples.of(new).select(*LOG_POSITION, *READING_COLUMNS))
         if not rows.isEmpty():
-            detection.fit_device_models(rows, self.model_root).count()
+            detection.fit_device_models(rows, self.model_root, stored=True).count()
         self.done.write(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
 
 
@@ -222,7 +226,7 @@ def stream_detect_run(spark, data_dir):
 
 def stream_model_update_run(spark, data_dir):
     root = scratch_path(spark, "stream_models")
-    step = ModelUpdateStep(f"{root}/ingest", f"{root}/models")
+    step = ModelUpdateStep(root, f"{root}/models")
     _ingest(spark, data_dir, root, [step])
     latest = model_table.latest_models(spark, f"{root}/models")
     return latest.select("device_id", "model_version", "n_train", "sample_size", "threshold")

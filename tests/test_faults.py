@@ -11,7 +11,7 @@ START = datetime(2024, 5, 1)
 
 
 def test_fault_recall_counts_each_reading_once(spark):
-    hour = lambda h: None if h is None else START + timedelta(hours=h)
+    hour = lambda h: None if h is None else START + timedelta(hours=7 * h)
     # Made up for the test: overlapping, repeated, open and unseen faults, and one without a kind.
     faults = [(1, 7, "a", 2, 4), (2, 7, "a", 3, 6), (2, 7, "a", 3, 6), (3, 7, "b", 5, None), (4, 8, None, 0, 1), (5, 9, "c", 0, 9), (6, 8, "a", None, 3)]
     rows = [("t", 0, 10 * d + h, d, hour(h), (h + d) % 3 == 0) for d in (7, 8) for h in range(10)]
