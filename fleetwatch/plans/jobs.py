@@ -347,8 +347,8 @@ def fit_device_models_job(spark, data_dir):
     return detection.fit_device_models(train, scratch_path(spark, "models"), stored=True)
 
 
-def _train_part(clean: DataFrame) -> DataFrame:
-    split = materialize(detection.split_readings(clean))
+def _train_part(clean: DataFrame, stored: bool = False) -> DataFrame:
+    split = materialize(detection.split_readings(clean, stored=stored))
     return split.where(F.col("part") == "train").drop("part")
 
 
@@ -356,8 +356,8 @@ def model_load_job(spark, data_dir, cut: str = DEFAULT_CUT):
     """Two training runs (before ``cut``, then all), then each device's latest committed model."""
     root = scratch_path(spark, "models")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root, stored=True)
-    detection.fit_device_models(_train_part(clean), root, stored=True)
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp")), stored=True), root, stored=True)
+    detection.fit_device_models(_train_part(clean, stored=True), root, stored=True)
     return model_table.latest_models(spark, root).select("device_id", "model_version", "n_train", "threshold")
 
 
@@ -370,15 +370,15 @@ def model_save_job(spark, data_dir, cut: str = DEFAULT_CUT):
     """
     root = scratch_path(spark, "models")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp"))), root, stored=True)
-    detection.fit_device_models(_train_part(clean), root, stored=True)
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp")), stored=True), root, stored=True)
+    detection.fit_device_models(_train_part(clean, stored=True), root, stored=True)
     current = model_table.latest_models(spark, root).select(
         "device_id",
         "model_version",
         "n_train",
         "sample_size",
         "n_trees",
-        F.size("value").alias("n_nodes"),
+        F.octet_length("feature").alias("n_nodes"),
         "threshold",
     )
     replaced = model_table.replaced_versions(spark, root).select("device_id", "replaced_version")
@@ -390,7 +390,7 @@ def predict_with_models_job(spark, data_dir, cut: str = DEFAULT_CUT):
     root = scratch_path(spark, "models")
     cut_ts = F.lit(cut).cast("timestamp")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < cut_ts)), root, stored=True).count()
+    detection.fit_device_models(_train_part(clean.where(F.col("event_time") < cut_ts), stored=True), root, stored=True).count()
     return detection.predict_with_models(clean.where(F.col("event_time") >= cut_ts), root)
 
 
@@ -398,7 +398,7 @@ def promote_models_job(spark, data_dir, old_cut: str = DEFAULT_CUT, new_cut: str
     """Models trained up to two instants, tried against one another on the readings after both."""
     root = scratch_path(spark, "models")
     clean = materialize(clean_readings(spark, data_dir).select(*LOG_POSITION, *READING_COLUMNS))
-    before = lambda cut: _train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp")))
+    before = lambda cut: _train_part(clean.where(F.col("event_time") < F.lit(cut).cast("timestamp")), stored=True)
     old, new = [promotion.train_version(before(cut), root) for cut in (old_cut, new_cut)]
     return promotion.promote(clean.where(F.col("event_time") >= F.lit(new_cut).cast("timestamp")), root, old, new)
 
@@ -626,7 +626,7 @@ def erase_person_job(spark, data_dir, users: list[int] | None = None):
         "vitals": (latest_per_key(keyed(vitals)), None),
         "quarantine": (quarantine_of_devices(messages), BUCKETS),
         "vitals_quarantine": (unkeyed(vitals), BUCKETS),
-        "models": (detection.fitted_models(_train_part(clean), stored=True), BUCKETS),
+        "models": (detection.fitted_models(_train_part(clean, stored=True), stored=True), BUCKETS),
     }
     devices, left = devices_of(registry, users), []
     for name, (table, buckets) in rows.items():

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.forest import average_path_length, grow_forest, path_totals
+from fleetwatch.functions.forest import average_path_length, grow_forest, packed, path_totals, unpacked
 from fleetwatch.functions.hashing import unit_hash
 from fleetwatch.operators.forest import (
+    KEYS_PER_PARTITION,
     ForestParams,
     device_counts,
     filter_anomalies,
     fit_forests,
     prediction_of,
+    python_partitions,
     score_own_rows,
     values_at_ranks,
 )
@@ -41,6 +43,22 @@ def test_planted_outlier_scores_highest():
     assert np.all((s > 0) & (s <= 1))
 
 
+@pytest.mark.parametrize("n", [1, 2, 40, 300])
+def test_packed_forest_is_small_and_scores_alike(n):
+    X = np.random.default_rng(n).normal(size=(n, 3))
+    _, depth, forest = grow_forest(X, 20, 64, 5)
+    parts = packed(forest)
+    assert sum(len(parts[name]) for name in ("feature", "value", "path")) <= 7 * forest.feature.size
+    again = unpacked(**parts)
+    for name in ("feature", "value", "left", "roots"):
+        assert np.array_equal(getattr(again, name), getattr(forest, name)), name
+    assert np.array_equal(path_totals(X, again, depth), path_totals(X, forest, depth))
+
+
+def test_stages_with_models_have_more_partitions_for_more_devices(spark):
+    assert python_partitions(spark, 100_000) * KEYS_PER_PARTITION >= 100_000
+
+
 def test_single_row_scores_half():
     X = np.array([[1.0, 2.0, 3.0]])
     assert _scores(X, X)[0] == 0.5
