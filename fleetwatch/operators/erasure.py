@@ -39,7 +39,8 @@ class DeviceStore:
         self.columns = rows.columns
         rows = self._with_part(rows)
         path = f"{self.root}/{time.time_ns()}"
-        lake.write_partitioned(rows, path, [self.part], [self.key])
+        # Laying out by range would work out the rows twice; buckets are alike enough to go by size.
+        lake.write_partitioned(rows, path, [self.part], [self.key], by_size=self.buckets is not None)
         lake.create_external_table(self.spark, self.table, path, rows.schema, [self.part])
         lake.recover_partitions(self.spark, self.table)
         self.written = {}

@@ -60,3 +60,17 @@ def test_devices_of_persons_and_of_quarantined_messages(spark):
     messages = spark.createDataFrame([("t", 0, i, k, v, None) for i, (v, k, _) in enumerate(values)],
                                      "topic string, kafka_partition int, log_offset long, msg_key binary, value binary, broker_time timestamp")
     assert {r.log_offset: r.device_id for r in quarantine_of_devices(messages).collect()} == {i: d for i, (_, _, d) in enumerate(values)}
+
+
+def test_filling_a_bucketed_store_works_out_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("cast(id as int) as device_id").mapInPandas(counted, "device_id int")
+    store = DeviceStore(spark, f"{scratch}/store", "counted", 4)
+    store.fill(rows)
+    assert store.read().count() == 100 and seen.value == 100
