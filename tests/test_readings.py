@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from fleetwatch.operators.readings import (
     project_features,
     quarantine_bad_messages,
     training_cap,
+    usable_readings,
     with_decoded,
 )
 from fleetwatch.sources.tables import read_table
@@ -178,3 +180,10 @@ def test_project_features_keeps_key_and_metrics(spark, odd_dir):
     assert projected.columns == ["device_id", "temperature", "humidity", "pressure"]
     assert projected.exceptAll(clean.select(*projected.columns)).count() == 0
     assert projected.count() == clean.count()
+
+
+def test_generated_decoding_code_is_small_enough_to_be_compiled(spark, small_dir, capsys):
+    usable_readings(read_table(spark, small_dir, "sensor_messages", spread=False)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves longer methods uncompiled.
+    assert sizes and max(sizes) < 8000
