@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -210,3 +211,14 @@ def test_fused_fit_stores_the_sampled_routes_models(spark, small_dir, scratch):
     s_nodes = spark.read.parquet(f"{scratch}/sampled/versions").select("device_id", "value").toPandas()
     both = f_nodes.merge(s_nodes, on="device_id")
     assert all(np.array_equal(a, b) for a, b in zip(both.value_x, both.value_y))
+
+
+def test_walking_the_trees_takes_little_memory_at_a_time():
+    X = np.random.default_rng(8).normal(size=(5_000, 3))
+    _, depth, forest = grow_forest(X, 100, 256, 42)
+    tracemalloc.start()
+    path_totals(X, forest, depth)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # More would not stay in the processor's cache.
+    assert peak < 1_500_000
