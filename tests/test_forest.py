@@ -16,6 +16,7 @@ from fleetwatch.operators.forest import (
     prediction_of,
     python_partitions,
     score_own_rows,
+    score_rows,
     values_at_ranks,
 )
 from fleetwatch.operators.readings import LOG_POSITION, dedupe_readings
@@ -213,6 +214,20 @@ def test_fused_fit_stores_the_sampled_routes_models(spark, small_dir, scratch):
     assert all(np.array_equal(a, b) for a, b in zip(both.value_x, both.value_y))
 
 
+def test_devices_reach_python_as_arrow_tables(spark, scratch):
+    rows = spark.range(40).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("log_offset"), (F.col("id") % 2).cast("int").alias("device_id"),
+        F.timestamp_seconds(F.col("id")).alias("event_time"), *[F.rand(i).alias(m) for i, m in enumerate(PARAMS.features)],
+    )
+    models = detection.fitted_models(rows.where("device_id = 0"))
+    counts = device_counts(rows, "device_id")
+    steps = [models, score_own_rows(rows, "device_id", LOG_POSITION, PARAMS, counts, 2), score_rows(rows, models, "device_id", LOG_POSITION, PARAMS, counts)]
+    for step in steps:
+        assert "InPandas" not in step._jdf.queryExecution().toString()
+    # Rows of the device without a model stay, without a score.
+    assert {(r.device_id, r.path_total is None, r.n_trees) for r in steps[2].collect()} == {(0, False, 100), (1, True, None)}
+
+
 def test_walking_the_trees_takes_little_memory_at_a_time():
     X = np.random.default_rng(8).normal(size=(5_000, 3))
     _, depth, forest = grow_forest(X, 100, 256, 42)
