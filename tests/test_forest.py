@@ -228,6 +228,16 @@ def test_devices_reach_python_as_arrow_tables(spark, scratch):
     assert {(r.device_id, r.path_total is None, r.n_trees) for r in steps[2].collect()} == {(0, False, 100), (1, True, None)}
 
 
+def test_growing_a_forest_takes_little_memory():
+    X = np.random.default_rng(3).normal(size=(400, 3))
+    grow_forest(X, 100, 256, 42)
+    tracemalloc.start()
+    grow_forest(X, 100, 256, 42)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_500_000
+
+
 def test_walking_the_trees_takes_little_memory_at_a_time():
     X = np.random.default_rng(8).normal(size=(5_000, 3))
     _, depth, forest = grow_forest(X, 100, 256, 42)
