@@ -75,7 +75,7 @@ class LiveMonitor:
     def outcomes(self, spark: SparkSession) -> DataFrame:
         """One row per message: quarantined, stored, or a retry of a stored one; and the label of stored readings."""
         seen = self.seen.read(spark).dropDuplicates(LOG_POSITION)
-        kept = self.ingest.clean(spark).select(*LOG_POSITION, F.lit(True).alias("kept"))
+        kept = self.ingest.kept_positions(spark).withColumn("kept", F.lit(True))
         labels = self.labels.read(spark).dropDuplicates(LOG_POSITION)
         met = seen.join(kept, LOG_POSITION, "left").join(labels, LOG_POSITION, "left")
         outcome = F.when(~F.col("usable"), "quarantined").when(F.col("kept"), "stored").otherwise("retry")

@@ -41,4 +41,5 @@ def test_outcomes_equal_the_batch_answer(spark, small_dir, scratch):
             assert not spark.streams.active
     found = monitor.outcomes(spark).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert {tuple(r) for r in monitor.ingest.kept_positions(spark).collect()} == kept
     assert {tuple(r)[:3] for r in monitor.alerts_now(spark).collect()} == {place for place, flagged in labels.items() if flagged}
