@@ -187,3 +187,10 @@ def test_generated_decoding_code_is_small_enough_to_be_compiled(spark, small_dir
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM leaves longer methods uncompiled.
     assert sizes and max(sizes) < 8000
+
+
+def test_readings_before_an_instant_are_those_of_the_clean_ones(spark, small_dir):
+    messages, cut = read_table(spark, small_dir, "sensor_messages"), "2024-07-01T00:00:00Z"
+    want = dedupe_readings(messages).where(F.col("event_time") < F.lit(cut).cast("timestamp")).collect()
+    found = dedupe_readings(messages, before=cut).collect()
+    assert want and len(found) == len(want) and set(found) == set(want)
